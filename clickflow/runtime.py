@@ -70,3 +70,37 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
 
 def env_flag(name: str) -> bool:
     return os.environ.get(name, "").lower() in ("1", "true", "yes")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (UDFs, data sources, training).
+
+    Installed deployments already have it on every executor; otherwise the
+    package is zipped once per Spark context and shipped with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    import importlib.util
+    import tempfile
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    spec = importlib.util.find_spec("clickflow")
+    if spec is None or "site-packages" in (spec.origin or ""):
+        return
+    target_dir = tempfile.mkdtemp(prefix="clickflow-pkg-")
+    archive = os.path.join(target_dir, "clickflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
