@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.expressions import utc_date
 from ..operators import profile as prof
@@ -62,7 +63,7 @@ def run_placement_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select(F.inline(F.array(*rows)))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc_trimmed(names: pd.Series) -> pd.Series:
     """Unicode NFC form with surrounding white space removed; empty becomes NULL."""
     def one(s):
@@ -97,3 +98,38 @@ def run_channel_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     day_total = F.sum("rows").over(Window.partitionBy("day"))
     return per.select("channel_id", "day", "rows", "clicks", (F.col("clicks") / F.col("rows")).alias("ctr"),
                       (F.col("rows") / day_total).alias("share"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs return.
+
+def _rate_audit_sql() -> str:
+    parts = []
+    for p in PLACEMENT_PREFIXES:
+        parts.append(
+            f"SELECT '{p}' AS prefix, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {p}_imp IS NULL OR {p}_imp = 0) AS zero_imp, "
+            f"count(*) FILTER (WHERE {p}_ctr IS NULL OR isnan({p}_ctr)) AS ctr_missing, "
+            f"count(*) FILTER (WHERE {p}_clk > {p}_imp) AS clk_over_imp, "
+            f"count(*) FILTER (WHERE {p}_imp > 0 AND {p}_ctr IS NOT NULL AND NOT isnan({p}_ctr) "
+            f"AND abs({p}_ctr - {p}_clk / {p}_imp) > 1e-9) AS ctr_mismatch FROM placement_impressions")
+    return "\nUNION ALL\n".join(parts)
+
+
+PLACEMENT_RATE_AUDIT_SQL = _rate_audit_sql()
+
+CHANNEL_CLICK_RATES_SQL = """
+WITH d AS (SELECT DISTINCT ON (row_id) row_id, channel_id, CAST(timezone('UTC', served_at) AS DATE) AS day, clicked
+           FROM placement_impressions),
+c AS (SELECT channel_id, day, count(*) AS rows, count(*) FILTER (WHERE clicked = 1) AS clicks FROM d GROUP BY ALL)
+SELECT channel_id, day, rows, clicks, clicks / rows AS ctr, rows / sum(rows) OVER (PARTITION BY day) AS share FROM c
+"""
+
+PLACEMENT_CATEGORY_RATES_SQL = """
+WITH d AS (SELECT DISTINCT ON (row_id) row_id, biz_ctgr_nm, clicked FROM placement_impressions),
+k AS (SELECT CASE WHEN trim(nfc_normalize(biz_ctgr_nm)) = '' THEN NULL ELSE trim(nfc_normalize(biz_ctgr_nm)) END AS category,
+             clicked FROM d)
+SELECT category, split_part(category, '>', 1) AS top, count(*) AS rows,
+       count(*) FILTER (WHERE clicked = 1) AS clicks, count(*) FILTER (WHERE clicked = 1) / count(*) AS ctr
+FROM k GROUP BY category
+"""

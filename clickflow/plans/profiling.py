@@ -161,3 +161,184 @@ def run_shard_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("part_id") != path_shard).alias("shard_mismatch"))
     return per_file.select("source_file", path_shard.alias("path_shard"), "rows", "distinct_ids", "labelled",
                            "first_ts", "last_ts", "shard_mismatch")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# each job returns; the tests compare the jobs with these.
+
+_NUM = ", ".join(NUMERIC)
+_CAT = ", ".join(CATEGORICAL)
+
+LABEL_COUNTS_SQL = """
+SELECT part_id,
+       count(*) FILTER (WHERE label = 1) AS clicked,
+       count(*) FILTER (WHERE label = 0) AS non_clicked,
+       count(*) AS total,
+       count(*) FILTER (WHERE label = 1) / count(*) AS clicked_share,
+       count(*) FILTER (WHERE label = 0) / count(*) AS non_clicked_share
+FROM impression_log GROUP BY part_id
+"""
+
+NUMERIC_FILL_PLAN_SQL = f"""
+WITH long AS (
+  SELECT * FROM (SELECT part_id, {_NUM} FROM impression_log) UNPIVOT INCLUDE NULLS (v FOR col IN ({_NUM}))),
+vc AS (SELECT part_id, col, v, count(*) AS n FROM long GROUP BY ALL),
+st AS (
+  SELECT part_id, col, sum(n) AS total, sum(n) FILTER (WHERE v IS NULL) AS nulls,
+         first(v ORDER BY n DESC, v ASC) FILTER (WHERE v IS NOT NULL) AS mode
+  FROM vc GROUP BY ALL),
+mom AS (
+  SELECT part_id, col, round(avg(v), 2) AS avg, quantile_disc(v, 0.5) AS median
+  FROM long WHERE v IS NOT NULL GROUP BY ALL),
+plan AS (
+  SELECT st.part_id, st.col AS "column", st.total, coalesce(st.nulls, 0) AS nulls,
+         CASE WHEN st.mode IS NULL OR st.mode <> 0 THEN 'nonzero_mode'
+              WHEN coalesce(st.nulls, 0) / st.total < 0.1 THEN 'few_nulls'
+              WHEN coalesce(st.nulls, 0) / st.total > 0.6 THEN 'mean'
+              ELSE 'median' END AS rule,
+         mom.avg, mom.median
+  FROM st LEFT JOIN mom USING (part_id, col))
+SELECT part_id, "column", total, nulls, rule,
+       CAST(CASE rule WHEN 'mean' THEN avg WHEN 'median' THEN median ELSE 0 END AS DOUBLE) AS fill_value,
+       nulls AS repaired
+FROM plan
+"""
+
+COLUMN_MODES_SQL = f"""
+WITH num AS (SELECT * FROM (SELECT {_NUM} FROM impression_log) UNPIVOT INCLUDE NULLS (v FOR "column" IN ({_NUM}))),
+cat AS (SELECT * FROM (SELECT {_CAT} FROM impression_log) UNPIVOT INCLUDE NULLS (v FOR "column" IN ({_CAT}))),
+nvc AS (SELECT "column", v, count(*) AS n FROM num GROUP BY ALL),
+cvc AS (SELECT "column", v, count(*) AS n FROM cat GROUP BY ALL)
+SELECT "column", CAST(first(v ORDER BY n DESC, v ASC) FILTER (WHERE v IS NOT NULL) AS VARCHAR) AS mode,
+       coalesce(max(n) FILTER (WHERE v IS NOT NULL), 0) AS mode_count,
+       coalesce(sum(n) FILTER (WHERE v IS NULL), 0) AS nulls
+FROM nvc GROUP BY "column"
+UNION ALL
+SELECT "column", first(v ORDER BY n DESC, v ASC) FILTER (WHERE v IS NOT NULL) AS mode,
+       coalesce(max(n) FILTER (WHERE v IS NOT NULL), 0) AS mode_count,
+       coalesce(sum(n) FILTER (WHERE v IS NULL), 0) AS nulls
+FROM cvc GROUP BY "column"
+"""
+
+NULL_PROFILE_SQL = f"""
+WITH long AS (
+  SELECT * FROM (SELECT CAST(label AS VARCHAR) AS label, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in NUMERIC)}, {_CAT}
+                         FROM impression_log) UNPIVOT INCLUDE NULLS (v FOR "column" IN (label, {_NUM}, {_CAT})))
+SELECT "column", count(*) FILTER (WHERE v IS NULL) AS nulls,
+       ((count(*) FILTER (WHERE v IS NULL)) * 10000 // count(*)) / 100 AS null_pct
+FROM long GROUP BY "column"
+"""
+
+NULL_TRIAGE_SQL = f"""
+WITH long AS (
+  SELECT * FROM (SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in NUMERIC)}, {_CAT}
+                         FROM impression_log) UNPIVOT INCLUDE NULLS (v FOR "column" IN ({_NUM}, {_CAT}))),
+p AS (SELECT "column", ((count(*) FILTER (WHERE v IS NULL)) * 10000 // count(*)) / 100 AS null_pct
+      FROM long GROUP BY "column")
+SELECT "column", null_pct,
+       CASE WHEN null_pct > 70 THEN 'drop' WHEN null_pct > 40 THEN 'flag' ELSE 'fill' END AS action
+FROM p
+"""
+
+QUARTILE_FENCES_SQL = f"""
+WITH long AS (SELECT * FROM (SELECT {_NUM} FROM impression_log) UNPIVOT INCLUDE NULLS (v FOR "column" IN ({_NUM}))),
+q AS (
+  SELECT "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev,
+         CAST(min(v) AS DOUBLE) AS min, CAST(max(v) AS DOUBLE) AS max,
+         CAST(quantile_disc(v, 0.25) AS DOUBLE) AS q1, CAST(quantile_disc(v, 0.5) AS DOUBLE) AS q2,
+         CAST(quantile_disc(v, 0.75) AS DOUBLE) AS q3
+  FROM long GROUP BY "column")
+SELECT *, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q
+"""
+
+HISTOGRAM_SQL = f"""
+WITH long AS (UNPIVOT (SELECT {_NUM} FROM impression_log) ON {_NUM} INTO NAME "column" VALUE v),
+b AS (SELECT "column", CAST(min(v) AS DOUBLE) AS lo, CAST(max(v) AS DOUBLE) AS hi FROM long GROUP BY "column"),
+binned AS (
+  SELECT long."column",
+         CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((v - lo) / ((hi - lo) / 10.0)) AS INTEGER) + 1, 10) END AS bin
+  FROM long JOIN b USING ("column")),
+c AS (SELECT "column", bin, count(*) AS n FROM binned GROUP BY ALL),
+grid AS (SELECT "column", lo, hi, unnest(range(1, 11)) AS bin FROM b)
+SELECT grid."column", CAST(grid.bin AS INTEGER) AS bin, lo + (grid.bin - 1) * ((hi - lo) / 10.0) AS lower,
+       lo + grid.bin * ((hi - lo) / 10.0) AS upper, coalesce(c.n, 0) AS n
+FROM grid LEFT JOIN c ON grid."column" = c."column" AND grid.bin = c.bin
+"""
+
+
+def _correlation_sql() -> str:
+    parts = []
+    for i, a in enumerate(NUMERIC):
+        for b in NUMERIC[i + 1:]:
+            parts.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
+                f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 "
+                f"AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
+                f"THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS corr "
+                f"FROM impression_log")
+    return "\nUNION ALL\n".join(parts)
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()
+
+TOP_CATEGORIES_SQL = f"""
+WITH long AS (UNPIVOT (SELECT {_CAT} FROM impression_log) ON {_CAT} INTO NAME field VALUE token),
+c AS (SELECT field, token, count(*) AS n FROM long GROUP BY ALL),
+r AS (SELECT field, token, n, row_number() OVER (PARTITION BY field ORDER BY n DESC, token ASC) AS rank,
+             n / sum(n) OVER (PARTITION BY field) AS share FROM c)
+SELECT field, CAST(rank AS INTEGER) AS rank, token, n, share,
+       sum(share) OVER (PARTITION BY field ORDER BY rank ROWS UNBOUNDED PRECEDING) AS coverage
+FROM r WHERE rank <= 20
+"""
+
+MERGE_SHARD_STATS_SQL = f"""
+WITH long AS (SELECT * FROM (SELECT {_NUM} FROM impression_log) UNPIVOT INCLUDE NULLS (v FOR "column" IN ({_NUM})))
+SELECT "column", count(*) AS rows, count(*) - count(v) AS nulls, count(v) AS count,
+       CAST(min(v) AS DOUBLE) AS min, CAST(max(v) AS DOUBLE) AS max, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS stddev
+FROM long GROUP BY "column"
+"""
+
+LATE_ARRIVAL_AUDIT_SQL = """
+WITH d AS (
+  SELECT part_id, ts, CAST(floor((epoch_us(ts) - epoch_us(TIMESTAMPTZ '2026-05-04 00:00:00+00')) / 86400000000.0) AS INTEGER) AS day
+  FROM impression_log)
+SELECT part_id, count(*) AS rows, count(*) FILTER (WHERE day = part_id) AS on_time,
+       count(*) FILTER (WHERE day < part_id) AS late, count(*) FILTER (WHERE day > part_id) AS early,
+       max((epoch_us(TIMESTAMPTZ '2026-05-04 00:00:00+00') + part_id * 86400000000 - epoch_us(ts)) / 3600000000.0)
+         FILTER (WHERE day < part_id) AS max_lateness_hours
+FROM d GROUP BY part_id
+"""
+
+CLICK_RATE_BY_TOKEN_SQL = f"""
+WITH l AS (SELECT * FROM impression_log WHERE label IN (0, 1)),
+long AS (UNPIVOT (SELECT label, {_CAT} FROM l) ON {_CAT} INTO NAME field VALUE token),
+rate AS (SELECT avg(label) AS r FROM l),
+c AS (SELECT field, token, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS clicks FROM long GROUP BY ALL)
+SELECT field, token, rows, clicks, clicks / rows AS ctr, (clicks / rows) / rate.r AS lift
+FROM c, rate WHERE rows >= 100
+"""
+
+PAIR_CLICK_RATES_SQL = """
+WITH l AS (SELECT c9 AS a, c17 AS b, label FROM impression_log WHERE label IN (0, 1)),
+pa AS (SELECT a, avg(label) AS ra FROM l GROUP BY a),
+pb AS (SELECT b, avg(label) AS rb FROM l GROUP BY b),
+o AS (SELECT avg(label) AS ro FROM l),
+p AS (SELECT a, b, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS clicks FROM l GROUP BY ALL)
+SELECT p.a AS token_a, p.b AS token_b, rows, clicks, clicks / rows AS ctr,
+       clicks / rows - (pa.ra + pb.rb - o.ro) AS additive_gap
+FROM p JOIN pa ON p.a IS NOT DISTINCT FROM pa.a JOIN pb ON p.b IS NOT DISTINCT FROM pb.b, o
+WHERE rows >= 30
+"""
+
+SHARD_FILE_INVENTORY_SQL = """
+WITH f AS (
+  SELECT *, CASE WHEN regexp_matches(split_part(source_file, '/', 1), '^part[0-9]+$')
+                 THEN CAST(regexp_extract(split_part(source_file, '/', 1), '^part([0-9]+)$', 1) AS INTEGER) END AS path_shard
+  FROM impression_log)
+SELECT source_file, path_shard, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids,
+       count(*) FILTER (WHERE label IN (0, 1)) AS labelled, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) FILTER (WHERE part_id <> path_shard) AS shard_mismatch
+FROM f GROUP BY source_file, path_shard
+"""
