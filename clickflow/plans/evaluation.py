@@ -120,3 +120,107 @@ def run_export_submission(spark: SparkSession, data_dir: str, run_id: str | None
     # A single file needs a single writer; the rows arrive sorted and stream through it.
     out.orderBy("Id").coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
     return spark.read.schema("Id bigint, Predicted double").option("header", True).csv(out_dir)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs return.
+
+_SCORED_SQL = """
+scored AS (
+  SELECT p.run_id, p.row_id, p.p, l.label
+  FROM (SELECT DISTINCT ON (run_id, row_id) run_id, row_id, p FROM predictions) p
+  JOIN (SELECT DISTINCT ON (row_id) row_id, label FROM impression_log WHERE label IN (0, 1)) l USING (row_id)
+  WHERE p.p IS NOT NULL)
+"""
+
+LOG_LOSS_BY_RUN_SQL = f"""
+WITH {_SCORED_SQL}
+SELECT run_id, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS positives,
+       avg(-(label * ln(least(greatest(p, 1e-7), 1 - 1e-7)) + (1 - label) * ln(1 - least(greatest(p, 1e-7), 1 - 1e-7))))
+         AS log_loss
+FROM scored GROUP BY run_id
+"""
+
+BINNED_AUC_BY_RUN_SQL = f"""
+WITH {_SCORED_SQL},
+sizes AS (SELECT unnest([5, 10, 200]) AS n),
+th AS (SELECT n, j, CASE WHEN j = 0 THEN -1e-7 WHEN j = n - 1 THEN 1 + 1e-7 ELSE j / (n - 1) END AS t
+       FROM (SELECT n, unnest(range(0, n)) AS j FROM sizes)),
+tot AS (SELECT run_id, count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE label = 0) AS n_neg
+        FROM scored GROUP BY run_id),
+pts AS (SELECT s.run_id, th.n, th.j,
+               count(*) FILTER (WHERE s.label = 1 AND s.p > th.t) AS tp,
+               count(*) FILTER (WHERE s.label = 0 AND s.p > th.t) AS fp
+        FROM scored s, th GROUP BY ALL),
+curve AS (SELECT pts.run_id, pts.n, j, tp / n_pos AS tpr, fp / n_neg AS fpr, n_pos, n_neg FROM pts JOIN tot USING (run_id)),
+seg AS (SELECT run_id, n, n_pos, n_neg, fpr - lead(fpr) OVER w AS width, tpr, lead(tpr) OVER w AS tpr2
+        FROM curve WINDOW w AS (PARTITION BY run_id, n ORDER BY j))
+SELECT run_id, CAST(n AS INTEGER) AS thresholds,
+       CASE WHEN max(n_pos) > 0 AND max(n_neg) > 0 THEN sum(width * least(tpr, tpr2)) END AS auc_minoring,
+       CASE WHEN max(n_pos) > 0 AND max(n_neg) > 0 THEN sum(width * (tpr + tpr2) / 2) END AS auc_interpolation,
+       CASE WHEN max(n_pos) > 0 AND max(n_neg) > 0 THEN sum(width * greatest(tpr, tpr2)) END AS auc_majoring
+FROM seg WHERE tpr2 IS NOT NULL GROUP BY run_id, n
+"""
+
+CROSS_VALIDATE_BASE_RATE_SQL = """
+WITH l AS (SELECT part_id, label FROM impression_log WHERE label IN (0, 1)),
+p AS (SELECT part_id, (row_number() OVER (ORDER BY part_id) - 1) % 10 AS fold FROM (SELECT DISTINCT part_id FROM l)),
+f AS (SELECT fold, count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos FROM l JOIN p USING (part_id) GROUP BY fold),
+t AS (SELECT sum(n) AS tn, sum(pos) AS tp FROM f),
+r AS (SELECT fold, tn - n AS train_rows, n AS test_rows, (tp - pos) / (tn - n) AS base_rate, pos, n FROM f, t
+      WHERE tn - n > 0 AND n > 0),
+x AS (SELECT fold, train_rows, test_rows, base_rate,
+             -(pos * ln(least(greatest(base_rate, 1e-7), 1 - 1e-7))
+               + (n - pos) * ln(1 - least(greatest(base_rate, 1e-7), 1 - 1e-7))) / n AS log_loss FROM r)
+SELECT CAST(fold AS INTEGER) AS fold, train_rows, test_rows, base_rate, log_loss FROM x
+UNION ALL
+SELECT NULL, sum(train_rows), sum(test_rows), NULL, avg(log_loss) FROM x
+"""
+
+HISTORY_CURVES_SQL = """
+WITH d AS (SELECT DISTINCT ON (run_id, fold, step) run_id, fold, step, loss, auc FROM metric_log)
+SELECT run_id, fold, step, CAST(row_number() OVER (PARTITION BY run_id, fold ORDER BY step) AS INTEGER) AS rank, loss, auc
+FROM d WHERE loss IS NOT NULL
+"""
+
+# NaN is tested through its text form, which stays reliable for NaNs read from Parquet.
+HISTORY_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT ON (run_id, fold, step) run_id, fold, step, loss, auc FROM metric_log)
+SELECT run_id, fold, count(DISTINCT step) AS steps_logged,
+       min(loss) FILTER (WHERE loss IS NOT NULL AND lower(CAST(loss AS VARCHAR)) <> 'nan') AS min_loss,
+       first(step ORDER BY loss ASC, step ASC) FILTER (WHERE loss IS NOT NULL AND lower(CAST(loss AS VARCHAR)) <> 'nan') AS min_loss_step,
+       max(auc) FILTER (WHERE auc IS NOT NULL AND lower(CAST(auc AS VARCHAR)) <> 'nan') AS max_auc,
+       first(step ORDER BY auc DESC, step ASC) FILTER (WHERE auc IS NOT NULL AND lower(CAST(auc AS VARCHAR)) <> 'nan') AS max_auc_step,
+       min(step) FILTER (WHERE lower(CAST(loss AS VARCHAR)) = 'nan' OR lower(CAST(auc AS VARCHAR)) = 'nan') AS first_nan_step,
+       max(step) AS last_step
+FROM d GROUP BY run_id, fold
+"""
+
+EVALUATE_CHUNKS_SQL = f"""
+WITH {_SCORED_SQL},
+c AS (SELECT *, CAST((row_number() OVER (PARTITION BY run_id ORDER BY row_id) - 1) // 12800 AS INTEGER) AS chunk FROM scored),
+th AS (SELECT j, CASE WHEN j = 0 THEN -1e-7 WHEN j = 4 THEN 1 + 1e-7 ELSE j / 4 END AS t FROM (SELECT unnest(range(0, 5)) AS j)),
+tot AS (SELECT run_id, chunk, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS n_pos,
+               count(*) FILTER (WHERE label = 0) AS n_neg,
+               avg(-(label * ln(least(greatest(p, 1e-7), 1 - 1e-7)) + (1 - label) * ln(1 - least(greatest(p, 1e-7), 1 - 1e-7))))
+                 AS log_loss
+        FROM c GROUP BY ALL),
+pts AS (SELECT run_id, chunk, j, count(*) FILTER (WHERE label = 1 AND p > t) AS tp,
+               count(*) FILTER (WHERE label = 0 AND p > t) AS fp FROM c, th GROUP BY ALL),
+curve AS (SELECT pts.run_id, pts.chunk, j, tp / n_pos AS tpr, fp / n_neg AS fpr FROM pts JOIN tot USING (run_id, chunk)),
+seg AS (SELECT run_id, chunk, fpr - lead(fpr) OVER w AS width, tpr, lead(tpr) OVER w AS tpr2
+        FROM curve WINDOW w AS (PARTITION BY run_id, chunk ORDER BY j)),
+a AS (SELECT run_id, chunk, sum(width * greatest(tpr, tpr2)) AS auc_majoring,
+             sum(width * (tpr + tpr2) / 2) AS auc_interpolated FROM seg WHERE tpr2 IS NOT NULL GROUP BY ALL)
+SELECT run_id, chunk, rows, log_loss,
+       CASE WHEN n_pos > 0 AND n_neg > 0 THEN auc_majoring END AS auc_majoring,
+       CASE WHEN n_pos > 0 AND n_neg > 0 THEN auc_interpolated END AS auc_interpolated
+FROM tot JOIN a USING (run_id, chunk)
+"""
+
+EXPORT_SUBMISSION_SQL = """
+WITH r AS (SELECT min(run_id) AS run_id FROM predictions)
+SELECT DISTINCT ON (p.row_id) p.row_id AS Id, p.p AS Predicted
+FROM predictions p JOIN r USING (run_id)
+WHERE p.row_id IN (SELECT row_id FROM impression_log WHERE part_id = 7)
+"""

@@ -125,3 +125,39 @@ def run_conform_placement_records(spark: SparkSession, data_dir: str, out_dir: s
     names = ["row_id"] + [n for n, *_ in spec]
     label_first = ["row_id", PLACEMENT_LABEL] + [n for n in names[1:] if n != PLACEMENT_LABEL]
     return conformed.filter(F.col("reject_reason").isNull()).select(*label_first)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs return.
+
+def _typed_feed_columns() -> str:
+    from ..spec import CATEGORICAL, NUMERIC
+
+    base = "CASE WHEN starts_with(file_name, 'test/') THEN 0 ELSE 1 END"
+    num = ", ".join(
+        f"CASE WHEN regexp_full_match(f[{base} + {i + 1}], '-?[0-9]+') THEN TRY_CAST(f[{base} + {i + 1}] AS INTEGER) END AS {c}"
+        for i, c in enumerate(NUMERIC))
+    cat = ", ".join(f"nullif(f[{base} + {len(NUMERIC) + i + 1}], '') AS {c}" for i, c in enumerate(CATEGORICAL))
+    label = ("CASE WHEN NOT starts_with(file_name, 'test/') AND regexp_full_match(f[1], '-?[0-9]+') "
+             "THEN TRY_CAST(f[1] AS INTEGER) END AS label")
+    return f"{label}, {num}, {cat}"
+
+
+PARSE_FEED_LINES_SQL = f"""
+WITH s AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM feed_lines),
+f AS (SELECT file_name, line_no, string_split(text, chr(9)) AS f FROM s WHERE text <> '')
+SELECT file_name, line_no, {_typed_feed_columns()} FROM f
+"""
+
+CONVERT_FEED_TO_RECORDS_SQL = f"""
+WITH s AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM feed_lines),
+f AS (SELECT file_name, line_no, string_split(text, chr(9)) AS f FROM s
+      WHERE text <> '' AND string_split(text, chr(9))[1] NOT IN ('label', 'i1')),
+k AS (SELECT *, CASE WHEN starts_with(file_name, 'train/') THEN 40 WHEN starts_with(file_name, 'test/') THEN 39 END AS want,
+             CASE WHEN starts_with(file_name, 'train/') THEN 14 ELSE 13 END AS ints FROM f),
+ok AS (SELECT * FROM k WHERE want IS NOT NULL AND len(f) = want
+       AND len(list_filter(f[1:ints], lambda x: x <> '' AND (NOT regexp_full_match(x, '-?[0-9]+') OR TRY_CAST(x AS INTEGER) IS NULL))) = 0)
+SELECT file_name, line_no, {_typed_feed_columns()} FROM ok
+"""
+
+DEDUPE_IMPRESSIONS_SQL = "SELECT DISTINCT ON (row_id) * FROM impression_log"

@@ -398,3 +398,33 @@ def run_boosted_trees(spark: SparkSession, data_dir: str, hash_size: int | None
             results.append((fold, variant, ll["rows"], ll["log_loss"]))
     data.unpersist()
     return spark.createDataFrame(results, "fold int, variant string, test_rows bigint, log_loss double")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs return.
+
+LINEAR_SCORE_SQL = f"""
+WITH rows AS (SELECT row_number() OVER () AS rid, * FROM impression_log),
+models AS (SELECT DISTINCT model_id FROM model_weights),
+num AS (SELECT rid, row_id, field, CAST(v AS DOUBLE) AS v FROM
+        (SELECT * FROM (SELECT rid, row_id, {", ".join(NUMERIC)} FROM rows)
+         UNPIVOT INCLUDE NULLS (v FOR field IN ({", ".join(NUMERIC)})))),
+cat AS (SELECT * FROM (SELECT rid, row_id, {", ".join(CATEGORICAL)} FROM rows)
+        UNPIVOT INCLUDE NULLS (token FOR field IN ({", ".join(CATEGORICAL)}))),
+num_part AS (SELECT m.model_id, num.rid, sum(w.weight * coalesce(num.v, 0)) AS z
+             FROM num, models m JOIN model_weights w ON w.model_id = m.model_id AND w.token IS NULL
+             WHERE w.field = num.field GROUP BY ALL),
+cat_part AS (SELECT m.model_id, cat.rid,
+                    sum(coalesce(k.weight, u.weight)) AS z
+             FROM cat CROSS JOIN models m
+             LEFT JOIN model_weights k ON k.model_id = m.model_id AND k.field = cat.field AND k.token = cat.token
+             LEFT JOIN model_weights u ON u.model_id = m.model_id AND u.field = cat.field AND u.token IS NULL
+             GROUP BY ALL),
+bias AS (SELECT model_id, weight FROM model_weights WHERE field = '__bias__')
+SELECT r.model_id, rows.row_id, bias.weight + coalesce(n.z, 0) + coalesce(c.z, 0) AS z
+FROM (SELECT m.model_id, rows.rid FROM models m, rows) r
+JOIN rows ON rows.rid = r.rid
+JOIN bias ON bias.model_id = r.model_id
+LEFT JOIN num_part n ON n.model_id = r.model_id AND n.rid = r.rid
+LEFT JOIN cat_part c ON c.model_id = r.model_id AND c.rid = r.rid
+"""

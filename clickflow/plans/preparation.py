@@ -88,3 +88,81 @@ def filled_records(df: DataFrame, low: float = 0.1, high: float = 0.6, stats: Da
     out = out.withColumn(LABEL, F.when(bad, F.raise_error(F.lit(f"a real token equals {MISSING_TOKEN}")))
                                  .otherwise(F.coalesce(F.col(LABEL).cast("bigint"), F.lit(0).cast("bigint"))))
     return clean.impute_categorical(out, CATEGORICAL)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs return.
+
+def _per_column(template: str, cols) -> str:
+    return ",\n       ".join(template.format(c=c, k=c[1:]) for c in cols)
+
+
+SCALE_MINMAX_SQL = f"""
+SELECT row_id, part_id,
+       {_per_column("CASE WHEN {c} IS NULL THEN NULL WHEN max({c}) OVER w = min({c}) OVER w THEN 0.0 "
+                    "ELSE ({c} - min({c}) OVER w) / (max({c}) OVER w - min({c}) OVER w) END AS {c}", NUMERIC)}
+FROM impression_log WINDOW w AS (PARTITION BY part_id)
+"""
+
+SCALE_STANDARD_SQL = f"""
+SELECT row_id, part_id,
+       {_per_column("CASE WHEN {c} IS NULL THEN NULL "
+                    "WHEN coalesce(round(stddev_samp({c}) OVER w, 2), 1.0) = 0 THEN 0.0 "
+                    "ELSE ({c} - coalesce(round(avg({c}) OVER w, 2), 0.0)) / coalesce(round(stddev_samp({c}) OVER w, 2), 1.0) END AS {c}",
+                    NUMERIC)}
+FROM impression_log WINDOW w AS (PARTITION BY part_id)
+"""
+
+LOG_SQUARE_BINS_SQL = f"""
+SELECT row_id,
+       {_per_column("CASE WHEN {c} IS NULL THEN 'I{k}-' WHEN CAST(trunc({c}) AS BIGINT) <= 2 "
+                    "THEN 'I{k}-SP' || CAST(CAST(trunc({c}) AS BIGINT) AS VARCHAR) "
+                    "ELSE 'I{k}-' || CAST(CAST(floor(pow(ln(CAST(trunc({c}) AS BIGINT)), 2)) AS BIGINT) AS VARCHAR) END AS {c}",
+                    NUMERIC)}
+FROM impression_log
+"""
+
+CONFORM_RECORDS_SQL = f"""
+SELECT row_id, coalesce(CAST(label AS BIGINT), 0) AS label,
+       {_per_column("coalesce(CAST({c} AS FLOAT), 0.0) AS {c}", NUMERIC)},
+       {_per_column("coalesce({c}, '') AS {c}", CATEGORICAL)}
+FROM impression_log
+"""
+
+REPAIR_OUTLIERS_SQL = f"""
+WITH q AS (
+  SELECT {_per_column("CAST(quantile_disc({c}, 0.25) AS DOUBLE) AS q1_{c}, CAST(quantile_disc({c}, 0.5) AS DOUBLE) AS q2_{c}, "
+                      "CAST(quantile_disc({c}, 0.75) AS DOUBLE) AS q3_{c}", NUMERIC)}
+  FROM impression_log),
+f AS (
+  SELECT t.row_id,
+         {_per_column("CASE WHEN t.{c} IS NULL THEN q2_{c} WHEN t.{c} < 0 THEN 0.0 ELSE CAST(t.{c} AS DOUBLE) END AS {c}", NUMERIC)},
+         q.*
+  FROM impression_log t, q)
+SELECT row_id,
+       {_per_column("CASE WHEN {c} < q1_{c} - 1.5 * (q3_{c} - q1_{c}) OR {c} > q3_{c} + 1.5 * (q3_{c} - q1_{c}) "
+                    "THEN q2_{c} ELSE {c} END AS {c}", NUMERIC)}
+FROM f
+"""
+
+_CAT_LIST = ", ".join(CATEGORICAL)
+
+IMPUTE_CLASS_MODE_SQL = f"""
+WITH long AS (UNPIVOT (SELECT label, {_CAT_LIST} FROM impression_log WHERE label IN (0, 1))
+              ON {_CAT_LIST} INTO NAME field VALUE token),
+c AS (SELECT label, field, token, count(*) AS n FROM long GROUP BY ALL),
+m AS (SELECT label, field, first(token ORDER BY n DESC, token ASC) AS mode FROM c GROUP BY ALL)
+SELECT t.row_id, t.label,
+       {_per_column("coalesce(t.{c}, (SELECT mode FROM m WHERE m.label = t.label AND m.field = '{c}')) AS {c}", CATEGORICAL)}
+FROM impression_log t
+"""
+
+BUCKET_RARE_SQL = f"""
+WITH long AS (UNPIVOT (SELECT {_CAT_LIST} FROM impression_log) ON {_CAT_LIST} INTO NAME field VALUE token),
+c AS (SELECT field, token, count(*) AS n FROM long GROUP BY ALL),
+kept AS (SELECT field, token FROM c QUALIFY row_number() OVER (PARTITION BY field ORDER BY n DESC, token ASC) <= 20)
+SELECT t.row_id,
+       {_per_column("CASE WHEN t.{c} IS NULL THEN NULL WHEN EXISTS (SELECT 1 FROM kept WHERE kept.field = '{c}' "
+                    "AND kept.token = t.{c}) THEN t.{c} ELSE '__other__' END AS {c}", CATEGORICAL)}
+FROM impression_log t
+"""
