@@ -132,12 +132,18 @@ class RecordWriter(DataSourceArrowWriter):
             for s, f in zip(m.staged, m.final):
                 fs.create_dir(f.rsplit("/", 1)[0], recursive=True)
                 fs.move(s, f)
+        self._drop_staging(fs, root)
+
+    def _drop_staging(self, fs, root):
+        # The staging folders were made by this job; the shared parent goes once it is empty.
         fs.delete_dir(f"{root}/_staging/{self.job}")
+        if not fs.get_file_info(_selector(f"{root}/_staging")):
+            fs.delete_dir(f"{root}/_staging")
 
     def abort(self, messages):
         fs, root = _filesystem(self.path)
         try:
-            fs.delete_dir(f"{root}/_staging/{self.job}")
+            self._drop_staging(fs, root)
         except OSError:
             pass
 
