@@ -148,23 +148,22 @@ def column_pairs(cols: Sequence[str]):
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of each unordered pair over rows where both are present.
 
-    One aggregation pass computes co-moments for all pairs at once.
+    Each row emits one ``(pair, x, y)`` cell per pair with both values; the
+    co-moments are aggregated per pair with map-side partial aggregation, so only
+    one small row per pair and task is shuffled.
     """
-    pairs = column_pairs(cols)
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.count_if(x.isNotNull() & y.isNotNull()).alias(f"n{k}"),
-                 F.regr_sxy(y, x).alias(f"sxy{k}"), F.regr_sxx(y, x).alias(f"sxx{k}"),
-                 F.regr_syy(y, x).alias(f"syy{k}")]
-    agg = df.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        sxx, syy, sxy = F.col(f"sxx{k}"), F.col(f"syy{k}"), F.col(f"sxy{k}")
-        corr = F.when((F.col(f"n{k}") >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                             F.col(f"n{k}").cast("long").alias("n"), corr.alias("corr")))
-    return agg.select(F.inline(F.array(*rows)))
+    cells = [F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+                    F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                             F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")))
+             for a, b in column_pairs(cols)]
+    pairs = df.select(F.explode(F.array_compact(F.array(*cells))).alias("c")).select("c.*")
+    agg = pairs.groupBy("col_a", "col_b").agg(F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+                                              F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    grid = df.sparkSession.createDataFrame(column_pairs(cols), "col_a string, col_b string")
+    out = grid.join(agg, ["col_a", "col_b"], "left")
+    sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
+    corr = F.when((F.col("n") >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    return out.select("col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), corr.alias("corr"))
 
 
 def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
@@ -249,19 +248,27 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ("p
     return agg.select(*by, F.inline(F.array(*rows)))
 
 
-def approx_cardinality(df: DataFrame, cols: Sequence[str], by: str = "part_id", rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-NULL tokens per field and group, plus a whole-table row.
+def approx_cardinality(df: DataFrame, cols: Sequence[str], by: str = "part_id", lg_k: int = 14) -> DataFrame:
+    """Approximate distinct non-NULL tokens per field and group, plus a whole-table row
+    (``by`` NULL).
 
-    A rollup computes the per-group and the overall sketches in the same scan;
-    the overall row has ``by`` NULL.
+    One scan builds a mergeable HLL sketch per group and field (about 0.8%
+    relative error at ``lg_k`` 14); the whole-table estimate is the union of the
+    group sketches, so the fact rows are read once.
     """
-    aggs = []
-    for c in cols:
-        aggs += [F.count(c).alias(f"n_{c}"), F.approx_count_distinct(c, rsd).alias(f"d_{c}")]
-    agg = df.rollup(by).agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("field"), F.col(f"n_{c}").cast("long").alias("rows"),
-                     F.col(f"d_{c}").cast("long").alias("approx_distinct")) for c in cols]
-    return agg.select(by, F.inline(F.array(*rows))).select("field", by, "rows", "approx_distinct")
+    per = df.groupBy(by).agg(*[F.count(c).alias(f"n_{c}") for c in cols],
+                             *[F.hll_sketch_agg(c, lg_k).alias(f"s_{c}") for c in cols])
+
+    def rows(frame, key):
+        return frame.select(key, F.inline(F.array(*[
+            F.struct(F.lit(c).alias("field"), F.col(f"n_{c}").cast("long").alias("rows"),
+                     F.hll_sketch_estimate(f"s_{c}").cast("long").alias("approx_distinct")) for c in cols])))
+
+    groups = rows(per, F.col(by))
+    total = per.agg(*[F.sum(f"n_{c}").alias(f"n_{c}") for c in cols],
+                    *[F.hll_union_agg(f"s_{c}").alias(f"s_{c}") for c in cols])
+    whole = rows(total, F.lit(None).cast(df.schema[by].dataType).alias(by))
+    return groups.unionByName(whole).select("field", by, "rows", "approx_distinct")
 
 
 def shard_moments(df: DataFrame, cols: Sequence[str], by: str = "part_id") -> DataFrame:

@@ -90,9 +90,9 @@ def run_approx_numeric_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     return out.select("part_id", "column", "n", F.col("q25"), F.col("q50"), F.col("q75"))
 
 
-def run_approx_token_cardinality(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def run_approx_token_cardinality(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Sketch-based distinct token counts per field, per shard and overall."""
-    return prof.approx_cardinality(impressions(spark, data_dir, ["part_id", *CATEGORICAL]), CATEGORICAL, "part_id", rsd)
+    return prof.approx_cardinality(impressions(spark, data_dir, ["part_id", *CATEGORICAL]), CATEGORICAL, "part_id", lg_k)
 
 
 def run_merge_shard_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,10 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(archive)
+
+
+def spread(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Round-robin ``df`` over at least ``factor`` tasks per core when it arrives in
+    fewer partitions (a few large files); large inputs keep their own splits."""
+    want = df.sparkSession.sparkContext.defaultParallelism * factor
+    return df.repartition(want) if df.rdd.getNumPartitions() < want // factor else df
