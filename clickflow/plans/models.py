@@ -250,10 +250,23 @@ def run_resume_training_from_checkpoint(spark: SparkSession, data_dir: str, epoc
     return sink.read()
 
 
-def evaluate_fold(scored: DataFrame, eps: float = 1e-7):
-    ll = metrics.log_loss(scored, "label", "p", eps).first()
-    auc = metrics.binned_auc(scored, "label", "p", sizes=(200,)).first()
-    return ll["rows"], ll["log_loss"], auc["auc_interpolation"]
+def evaluate_fold(scored: DataFrame, eps: float = 1e-7, thresholds: int = 200):
+    """Rows, mean log loss and interpolated binned AUC of scored rows, from one
+    aggregation into per-threshold-bin class counts (at most ``thresholds + 1`` rows)."""
+    from ..functions.expressions import log_loss_term
+    from ..operators.metrics import thresholds_below
+
+    y = F.col("label").cast("double")
+    bins = scored.groupBy(thresholds_below(F.col("p"), thresholds).alias("k")).agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"),
+        F.sum(log_loss_term(y, F.col("p"), eps)).alias("loss")).collect()
+    pos, neg = np.zeros(thresholds + 1), np.zeros(thresholds + 1)
+    for r in bins:
+        pos[r["k"]], neg[r["k"]] = r["pos"], r["neg"]
+    rows = int(pos.sum() + neg.sum())
+    loss = sum(r["loss"] for r in bins) / rows if rows else None
+    auc = training.auc_from_bins(pos, neg)[1]
+    return rows, loss, (None if auc != auc else auc)
 
 
 def run_kfold_train_validate(spark: SparkSession, data_dir: str, k: int = 10, epochs: int = 2, seed: int = 1024,
