@@ -369,7 +369,7 @@ def shard_fold_frames(spark: SparkSession, data_dir: str, k: int):
 
 
 def run_hashed_logistic(spark: SparkSession, data_dir: str, size: int = 1000, k: int = 10,
-                        reg: float = 0.01) -> DataFrame:
+                        reg: float = 0.3) -> DataFrame:
     """Logistic regression on all columns hashed as categoricals, cross-validated over shard folds."""
     from pyspark.ml.classification import LogisticRegression
 
