@@ -106,8 +106,21 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(archive)
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Optimizer's size estimate of ``df`` (no job runs)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def spread(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Round-robin ``df`` over at least ``factor`` tasks per core when it arrives in
-    fewer partitions (a few large files); large inputs keep their own splits."""
-    want = df.sparkSession.sparkContext.defaultParallelism * factor
-    return df.repartition(want) if df.rdd.getNumPartitions() < want // factor else df
+    """Round-robin a small input over ``factor`` tasks per core before Python-heavy
+    work.  Inputs estimated larger than one split per core already arrive in
+    many partitions and are left as they are (no extra shuffle)."""
+    sc = df.sparkSession.sparkContext
+    split = int(str(df.sparkSession.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+    size = estimated_bytes(df)
+    if size is not None and size < split * sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism * factor)
+    return df
