@@ -87,7 +87,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     _SHIPPED.add(key)
     import importlib.util
-    import tempfile
+    import io
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
@@ -95,17 +95,32 @@ def ship_package(spark: SparkSession) -> None:
     spec = importlib.util.find_spec("clickflow")
     if spec is None or "site-packages" in (spec.origin or ""):
         return
-    target_dir = tempfile.mkdtemp(prefix="clickflow-pkg-")
-    archive = os.path.join(target_dir, "clickflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, root))
+    # The archive goes to the shared folder, from where Spark serves it to executors.
+    archive = f"{work_path(spark, 'package')}/clickflow.zip"
+    write_bytes(archive, buf.getvalue())
     sc.addPyFile(archive)
 
 
+def write_bytes(path: str, data: bytes) -> None:
+    """Write a small file to a local or cluster file system path."""
+    import pyarrow.fs as pafs
+
+    if "://" in path and not path.startswith("file://"):
+        fs, p = pafs.FileSystem.from_uri(path)
+    else:
+        fs, p = pafs.LocalFileSystem(), local_path(path)
+    fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(p) as f:
+        f.write(data)
+
+
 def estimated_bytes(df: DataFrame) -> int | None:
     """Optimizer's size estimate of ``df`` (no job runs)."""
     try:
