@@ -122,7 +122,7 @@ def run_score_components(spark: SparkSession, data_dir: str, model_id: str = "mo
     """
     rows, _ = embedded_rows(spark, data_dir, model_id)
     cfg, dense = dense_for_stored()
-    out = score_embedded(rows, dense, cfg, keep=["row_id"])
+    out = score_embedded(rows, dense, cfg, keep=["row_id"], source=impressions(spark, data_dir, ["row_id"]))
     return out.select(F.lit(model_id).alias("model_id"), "row_id", "pooled", "z_lin", "z_cin", "z_dnn")
 
 
@@ -131,7 +131,7 @@ def run_predict_clicks(spark: SparkSession, data_dir: str, model_id: str = "mode
     """Click probability of every impression; the unlabelled day is also written as Id,Predicted."""
     rows, _ = embedded_rows(spark, data_dir, model_id, keep=("row_id", "part_id"))
     cfg, dense = dense_for_stored()
-    scored = score_embedded(rows, dense, cfg, keep=["row_id", "part_id"])
+    scored = score_embedded(rows, dense, cfg, keep=["row_id", "part_id"], source=impressions(spark, data_dir, ["row_id"]))
     out_dir = out_dir or work_path(spark, "predictions")
     scored.select("row_id", "part_id", "p").write.mode("overwrite").parquet(out_dir)
     result = spark.read.parquet(out_dir)

@@ -129,13 +129,19 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def spread(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Round-robin a small input over ``factor`` tasks per core before Python-heavy
-    work.  Inputs estimated larger than one split per core already arrive in
-    many partitions and are left as they are (no extra shuffle)."""
+def spread(df: DataFrame, factor: int = 2, source: DataFrame | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``factor`` tasks per core before Python-heavy work when
+    its input arrives in fewer splits than cores (a few large files).
+
+    ``source`` is the plain scan ``df`` derives from; its split count is cheap to
+    read.  Without it the optimizer's size estimate decides.  Inputs that already
+    come in many splits are left as they are, so large data gets no extra shuffle.
+    """
     sc = df.sparkSession.sparkContext
-    split = int(str(df.sparkSession.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
-    size = estimated_bytes(df)
-    if size is not None and size < split * sc.defaultParallelism:
-        return df.repartition(sc.defaultParallelism * factor)
-    return df
+    if source is not None:
+        few = source.rdd.getNumPartitions() < sc.defaultParallelism
+    else:
+        split = int(str(df.sparkSession.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+        size = estimated_bytes(df)
+        few = size is not None and size < split * sc.defaultParallelism
+    return df.repartition(sc.defaultParallelism * factor) if few else df
