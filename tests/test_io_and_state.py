@@ -98,3 +98,26 @@ def test_ingest_stream_equals_batch_conversion(spark, sf0001):
     batch = ingest.run_convert_feed_to_records(spark, sf0001, fresh_dir())
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert again.count() == batch.count()
+
+
+def test_read_parts_tags_shards(spark):
+    from clickflow.sources.delimited import read_parts
+
+    root = fresh_dir()
+    # Made-up shard files: a full row, a row with empty (missing) fields, a short row.
+    full = "\t".join(["1"] + [str(i) for i in range(13)] + [f"t{i}" for i in range(26)])
+    sparse = "\t".join(["0"] + [""] * 13 + [""] * 26)
+    for part, lines in ((0, [full, sparse]), (3, [full, "1\t5"])):
+        d = os.path.join(root, f"part{part:02d}", "raw")
+        os.makedirs(d)
+        with open(os.path.join(d, f"part{part:02d}-0000.txt"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    df = read_parts(spark, root)
+    rows = df.select("part_id", "source_file", "label", "i1", "c1", "c26").collect()
+    assert sorted((r["part_id"], r["source_file"]) for r in rows) == [
+        (0, "part00/raw/part00-0000.txt"), (0, "part00/raw/part00-0000.txt"),
+        (3, "part03/raw/part03-0000.txt"), (3, "part03/raw/part03-0000.txt")]
+    sparse_row = [r for r in rows if r["part_id"] == 0 and r["label"] == 0][0]
+    assert sparse_row["i1"] is None and sparse_row["c1"] is None
+    short = [r for r in rows if r["part_id"] == 3 and r["i1"] == 5][0]
+    assert short["c26"] is None
