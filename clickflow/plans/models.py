@@ -151,10 +151,10 @@ def model_config(fit, seed: int = 1024, **kw) -> net.ModelConfig:
     return net.ModelConfig(n_num=len(fit.numeric), n_cat=len(fit.categorical), cat_rows=max(fit.cat_rows, 1), **args)
 
 
-def training_frame(df: DataFrame, fit, label: str, weights: dict) -> DataFrame:
+def training_frame(df: DataFrame, fit, label: str, weights: dict, extra=()) -> DataFrame:
     staged = sampling.class_weights(df, label, weights).withColumn("_key", F.xxhash64("row_id"))
     return apply_inputs(staged.withColumnRenamed(label, "label") if label != "label" else staged, fit,
-                        keep=["row_id", "label", "weight", "_key"])
+                        keep=["row_id", "label", "weight", "_key", *extra])
 
 
 class MetricTable:
@@ -177,24 +177,25 @@ def shard_count(rows: int, rows_per_shard: int = 50_000, most: int = 64) -> int:
     return max(1, min(most, math.ceil(rows / rows_per_shard)))
 
 
-def fit_and_score(train: DataFrame, test: DataFrame, numeric, categorical, label: str, weights: dict, *,
-                  run_id: str, fold: int, out_dir: str, epochs: int = 2, seed: int = 1024,
-                  warm: DataFrame | None = None):
-    """Fit inputs and a model on ``train``, score ``test`` with the class-weight prior removed."""
+def fit_and_score(df: DataFrame, fold: int, numeric, categorical, label: str, weights: dict, *,
+                  run_id: str, out_dir: str, epochs: int = 2, seed: int = 1024, fold_col: str = "fold"):
+    """Fit inputs and a model on the rows outside ``fold``, then score the rows of
+    ``fold`` with the class-weight prior removed.  Inputs for all rows are built
+    once (one set of lookups) and split by fold."""
+    train = df.filter(F.col(fold_col) != fold)
     fit = fit_inputs(train, numeric, categorical, label)
     cfg = model_config(fit, seed)
-    data = training_frame(train, fit, label, weights).cache()
-    sink = MetricTable(train.sparkSession, f"{out_dir}/metrics")
-    state = None
-    if warm is not None:
-        state = warm_start(cfg, fit, warm)
+    frame = training_frame(df, fit, label, weights, extra=[fold_col]).cache()
+    data = frame.filter(F.col(fold_col) != fold)
+    sink = MetricTable(df.sparkSession, f"{out_dir}/metrics")
     n = data.count()
     st = training.train(data, cfg, epochs=epochs, shards=shard_count(n), checkpoint_dir=f"{out_dir}/checkpoints/fold={fold}",
-                        metric_sink=sink, run_id=run_id, fold=fold, seed=seed, state=state, rows=n)
-    data.unpersist()
+                        metric_sink=sink, run_id=run_id, fold=fold, seed=seed, rows=n)
     shift = math.log(weights[1] / weights[0])
-    rows = training_frame(test, fit, label, weights)
-    return score_rows(rows, st.params, cfg, keep=["row_id", "label"], shift=shift).cache(), st, sink
+    scored = score_rows(frame.filter(F.col(fold_col) == fold), st.params, cfg, keep=["row_id", "label"], shift=shift)
+    result = evaluate_fold(scored)
+    frame.unpersist()
+    return result, st
 
 
 def warm_start(cfg: net.ModelConfig, fit, stored: DataFrame) -> training.TrainState:
@@ -282,11 +283,8 @@ def run_kfold_train_validate(spark: SparkSession, data_dir: str, k: int = 10, ep
     for fold in sorted(sizes):
         if sizes[fold] == 0 or total - sizes[fold] == 0:
             continue
-        train = df.filter(F.col("fold") != fold)
-        test = df.filter(F.col("fold") == fold)
-        scored, st, _ = fit_and_score(train, test, NUMERIC, CATEGORICAL, LABEL, {0: 0.25, 1: 0.75},
-                                      run_id="kfold", fold=fold, out_dir=out_dir, epochs=epochs, seed=seed)
-        rows, ll, auc = evaluate_fold(scored)
+        (rows, ll, auc), _ = fit_and_score(df, fold, NUMERIC, CATEGORICAL, LABEL, {0: 0.25, 1: 0.75},
+                                           run_id="kfold", out_dir=out_dir, epochs=epochs, seed=seed)
         results.append((fold, total - sizes[fold], rows, ll, auc))
     df.unpersist()
     return spark.createDataFrame(results, "fold int, train_rows bigint, test_rows bigint, log_loss double, "
@@ -328,10 +326,8 @@ def run_kfold_train_placements(spark: SparkSession, data_dir: str, k: int = 10,
     for fold in sorted(sizes):
         if sizes[fold] == 0 or total - sizes[fold] == 0:
             continue
-        train, test = df.filter(F.col("fold") != fold), df.filter(F.col("fold") == fold)
-        scored, _, _ = fit_and_score(train, test, numeric, categorical, PLACEMENT_LABEL, {0: 0.05, 1: 0.95},
-                                     run_id="placements", fold=fold, out_dir=out_dir, epochs=epochs, seed=seed)
-        rows, ll, auc = evaluate_fold(scored)
+        (rows, ll, auc), _ = fit_and_score(df, fold, numeric, categorical, PLACEMENT_LABEL, {0: 0.05, 1: 0.95},
+                                           run_id="placements", out_dir=out_dir, epochs=epochs, seed=seed)
         results.append((fold, rows, ll, auc))
     df.unpersist()
     return spark.createDataFrame(results, "fold int, test_rows bigint, log_loss double, auc_interpolated double")
