@@ -178,13 +178,14 @@ def shard_count(rows: int, rows_per_shard: int = 50_000, most: int = 64) -> int:
 
 
 def fit_and_score(df: DataFrame, fold: int, numeric, categorical, label: str, weights: dict, *,
-                  run_id: str, out_dir: str, epochs: int = 2, seed: int = 1024, fold_col: str = "fold"):
+                  run_id: str, out_dir: str, epochs: int = 2, seed: int = 1024, fold_col: str = "fold",
+                  lr: float = 0.002):
     """Fit inputs and a model on the rows outside ``fold``, then score the rows of
     ``fold`` with the class-weight prior removed.  Inputs for all rows are built
     once (one set of lookups) and split by fold."""
     train = df.filter(F.col(fold_col) != fold)
     fit = fit_inputs(train, numeric, categorical, label)
-    cfg = model_config(fit, seed)
+    cfg = model_config(fit, seed, lr=lr)
     frame = training_frame(df, fit, label, weights, extra=[fold_col]).cache()
     data = frame.filter(F.col(fold_col) != fold)
     sink = MetricTable(df.sparkSession, f"{out_dir}/metrics")
@@ -270,8 +271,8 @@ def evaluate_fold(scored: DataFrame, eps: float = 1e-7, thresholds: int = 200):
     return rows, loss, (None if auc != auc else auc)
 
 
-def run_kfold_train_validate(spark: SparkSession, data_dir: str, k: int = 10, epochs: int = 2, seed: int = 1024,
-                             out_dir: str | None = None) -> DataFrame:
+def run_kfold_train_validate(spark: SparkSession, data_dir: str, k: int = 10, epochs: int = 3, seed: int = 1024,
+                             out_dir: str | None = None, lr: float = 0.001) -> DataFrame:
     """A fresh model per shard fold, fitted with its own statistics and vocabulary;
     held-out log loss and 200-threshold interpolated AUC per fold."""
     out_dir = out_dir or work_path(spark, "kfold")
@@ -284,7 +285,7 @@ def run_kfold_train_validate(spark: SparkSession, data_dir: str, k: int = 10, ep
         if sizes[fold] == 0 or total - sizes[fold] == 0:
             continue
         (rows, ll, auc), _ = fit_and_score(df, fold, NUMERIC, CATEGORICAL, LABEL, {0: 0.25, 1: 0.75},
-                                           run_id="kfold", out_dir=out_dir, epochs=epochs, seed=seed)
+                                           run_id="kfold", out_dir=out_dir, epochs=epochs, seed=seed, lr=lr)
         results.append((fold, total - sizes[fold], rows, ll, auc))
     df.unpersist()
     return spark.createDataFrame(results, "fold int, train_rows bigint, test_rows bigint, log_loss double, "
