@@ -18,7 +18,6 @@ from ..operators.lookup import lookup
 from ..runtime import DEFAULT_BROADCAST_ROWS, bounded_rows, work_path
 from ..sources.tables import read_table
 from ..spec import CATEGORICAL, LABEL, NUMERIC, PLACEMENT_LABEL
-from .evaluation import run_export_submission
 from .placements import placements
 from .preparation import filled_records
 from .profiling import impressions, labelled
