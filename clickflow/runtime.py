@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -96,19 +97,28 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, root))
     # The archive goes to the shared folder, from where Spark serves it to executors.
-    archive = f"{work_path(spark, 'package')}/clickflow.zip"
+    archive = f"{qualified_path(spark, work_path(spark, 'package'))}/clickflow.zip"
     write_bytes(archive, buf.getvalue())
     sc.addPyFile(archive)
 
 
-def write_bytes(path: str, data: bytes) -> None:
-    """Write a small file to a local or cluster file system path."""
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark resolves it against."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:///", files.makeQualified(target).toString())
+
+
+def open_store(path: str):
+    """File system and path within it for a qualified path; works in tasks, too."""
     import pyarrow.fs as pafs
 
-    if "://" in path and not path.startswith("file://"):
-        fs, p = pafs.FileSystem.from_uri(path)
-    else:
-        fs, p = pafs.LocalFileSystem(), local_path(path)
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), local_path(path))
+
+
+def write_bytes(path: str, data: bytes) -> None:
+    """Write a small file to a qualified path."""
+    fs, p = open_store(path)
     fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(p) as f:
         f.write(data)
