@@ -10,6 +10,8 @@ driver nor any task sees all documents.
 from __future__ import annotations
 
 import bisect
+import json
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,38 +22,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from .byte_pieces import byte_pieces
+from .byte_bpe import PATTERN
 from .frames import stage
 
-REMEMBERED = 300_000  # distinct words whose ids a task keeps; beyond that it starts over
+_LONG_GAP = re.compile(r"\s{5000}")  # more white space than the faster encoder takes
 _NUMBERED = 500_000  # pieces that one task numbers
 
 
-class _Encoder(dict):
-    """Token ids, as little-endian 32-bit integers, by part of a text; computed when first asked for."""
+def merge_ranks(tokenizer_json: str) -> dict[bytes, int]:
+    """Byte strings and ids of a byte-level BPE tokenizer whose merges come in the order of their ids."""
+    model = json.loads(tokenizer_json)["model"]
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's merges do not follow its ids")
+    # Such files write visible Latin-1 characters as they are and the other bytes as characters from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in visible)}
+    special = {t["content"] for t in json.loads(tokenizer_json)["added_tokens"]}
+    return {bytes(byte_of[c] for c in word): i for word, i in model["vocab"].items() if word not in special}
 
-    def __init__(self, tokenizer_json: str):
+
+class _Encoder:
+    """Token ids of texts, as the tokenizer gives them without added tokens."""
+
+    def __init__(self, tokenizer_json: str, ranks: dict[bytes, int]):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.merges = Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self._encode(part)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(part) <= 64:
-            self[part] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        if text and any(s in text for s in self.special):
-            return self._encode(text)  # a special string ends the word before it
-        return b"".join(map(self.__getitem__, byte_pieces(text or "")))
+    def encode(self, text: str | None) -> list[int]:
+        if not text:
+            return []
+        if any(s in text for s in self.special) or _LONG_GAP.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.merges.encode_ordinary(text)  # the same ids in a third of the time
 
 
 def cut_documents(df: DataFrame, text: str, tokenizer_json: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
@@ -62,17 +69,16 @@ def cut_documents(df: DataFrame, text: str, tokenizer_json: str, capacity: int,
     are cut from their end, so that only the first piece can be shorter.  A null
     text counts as empty.  ``with_ids`` adds the token ids themselves.
     """
-    shared = df.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = df.sparkSession.sparkContext.broadcast((tokenizer_json, merge_ranks(tokenizer_json)))
     kind = "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     @F.pandas_udf(f"array<struct<{kind.replace(' ', ':').replace(',:', ',')}>>")
     def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _Encoder(shared.value)
-        end = np.array([end_id], dtype="<u4").tobytes()
+        encoder = _Encoder(*shared.value)
         for batch in texts:
             rows = []
             for t in batch:
-                ids = encoder.encode(t) + end
+                ids = np.array([*encoder.encode(t), end_id], dtype="<u4").tobytes()
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows.append([{"piece": k, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[4 * a:4 * b])}
