@@ -74,6 +74,8 @@ class HashForest:
             for order, a, b in zip(self.order, low[:, i], high[:, i]):
                 offered[order[a:b]] = True
             offered &= ids != own[i]
+            if offered.sum() < k:  # too few below this level: up to the root
+                offered = ids != own[i]
             rows = np.flatnonzero(offered)
             if len(rows) > k:
                 near = self.vectors[rows] @ query

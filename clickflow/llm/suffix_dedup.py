@@ -121,7 +121,7 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The first of equal stretches of a batch, and the ranges (``covered``) of the others."""
     finder = _Stretches()
     for batch in batches:
-        found = finder.of(batch["doc"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist())
+        found = finder.of(batch["doc"].to_pylist(), [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()])
         order, repeat = _repeats([found[0], found[1]], found[2], found[3])
         kept, more = found[:, order[~repeat]], found[:, order[repeat]]
         yield pa.RecordBatch.from_arrays([*map(pa.array, kept), pa.array(np.zeros(kept.shape[1], bool))], [*_Stretches.columns, "covered"])

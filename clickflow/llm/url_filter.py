@@ -124,7 +124,10 @@ def count_of(flag: str, value: bool = True) -> Column:
 
 
 def _calibrated_cut(scored: DataFrame) -> float:
-    """The score, in steps of 0.01, that best keeps accepted and drops rejected URLs; ties go to the one nearest 0."""
+    """The score that best keeps accepted and drops rejected URLs, halfway between the neighbouring steps of 0.01.
+
+    Ties go to the step nearest 0.
+    """
     steps = (scored.groupBy(F.floor(F.col("score") * 100).alias("step"))
              .agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")))
     below = W.orderBy("step").rowsBetween(W.unboundedPreceding, -1)  # scores are bounded by the smoothing: a few thousand steps
@@ -134,8 +137,9 @@ def _calibrated_cut(scored: DataFrame) -> float:
     kinds = scored.agg(F.sum("yes"), F.sum("no")).first()
     if not kinds[0] or not kinds[1]:
         return 0.0
-    best = steps.select("step", right.alias("right")).orderBy(F.desc("right"), F.abs("step"), "step").first()
-    return best["step"] / 100
+    lower = F.coalesce(F.lag("step").over(W.orderBy("step")) + 1, "step")
+    best = steps.select("step", lower.alias("lower"), right.alias("right")).orderBy(F.desc("right"), F.abs("step"), "step").first()
+    return (best["step"] + best["lower"]) / 200
 
 
 def score_urls(df: DataFrame, address: str, model: UrlModel) -> DataFrame:
