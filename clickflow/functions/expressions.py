@@ -54,7 +54,7 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-_INT_TEXT = r"^-?[0-9]+$"
+_INT_TEXT = r"^-?[0-9]+\z"
 
 
 def parse_int32(text: Column) -> Column:

@@ -248,6 +248,11 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ("p
     return agg.select(*by, F.inline(F.array(*rows)))
 
 
+def _sketched(column: str):
+    """The sketch leaves empty strings out, so they count under a text that no token has."""
+    return F.when(F.col(column) == "", F.lit("\x00")).otherwise(F.col(column))
+
+
 def approx_cardinality(df: DataFrame, cols: Sequence[str], by: str = "part_id", lg_k: int = 14) -> DataFrame:
     """Approximate distinct non-NULL tokens per field and group, plus a whole-table row
     (``by`` NULL).
@@ -257,7 +262,7 @@ def approx_cardinality(df: DataFrame, cols: Sequence[str], by: str = "part_id",
     group sketches, so the fact rows are read once.
     """
     per = df.groupBy(by).agg(*[F.count(c).alias(f"n_{c}") for c in cols],
-                             *[F.hll_sketch_agg(c, lg_k).alias(f"s_{c}") for c in cols])
+                             *[F.hll_sketch_agg(_sketched(c), lg_k).alias(f"s_{c}") for c in cols])
 
     def rows(frame, key):
         return frame.select(key, F.inline(F.array(*[

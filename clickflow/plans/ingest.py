@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..runtime import cut_lineage, work_path
+from ..runtime import cut_lineage, path_exists, work_path
 from ..sources import delimited
 from ..sources.tables import read_table
 from ..spec import PLACEMENT_LABEL
@@ -54,24 +54,18 @@ def merge_distinct(df: DataFrame, target: str, key: str = "row_id") -> dict:
     spark = df.sparkSession
     incoming = df.dropDuplicates([key])
     before = 0
-    if _exists(spark, target):
-        existing = spark.read.parquet(target)
+    if path_exists(spark, target):  # perhaps without a finished write
+        existing = spark.read.schema(df.schema).parquet(target)
         before = existing.count()
         incoming = incoming.join(existing.select(key), key, "left_anti")
     fresh = incoming
     stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")).first()
     fresh.write.mode("append").parquet(target)
-    after = spark.read.parquet(target).count()
+    after = spark.read.schema(df.schema).parquet(target).count()
     return {"rows": stats["rows"], "distinct_keys": stats["keys"], "dropped_copies": stats["rows"] - stats["keys"],
             "inserted": after - before}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_dedupe_impressions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Re-delivered impressions removed and clean rows upserted into a deduplicated table."""
     from ..plans.profiling import impressions
@@ -120,7 +114,9 @@ def run_conform_placement_records(spark: SparkSession, data_dir: str, out_dir: s
     spec = placement_record_spec(read_table(spark, data_dir, "feature_specs"))
     conformed = conform_placements(placements(spark, data_dir), spec)
     out_dir = out_dir or work_path(spark, "placement-records")
-    (conformed.filter(F.col("reject_reason").isNotNull()).select("row_id", "reject_reason")
+    rows = placements(spark, data_dir)
+    (conform_placements(rows.withColumn("_row", F.struct(*rows.columns)), spec).filter(F.col("reject_reason").isNotNull())
+              .select("_row.*", "reject_reason")
               .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
     names = ["row_id"] + [n for n, *_ in spec]
     label_first = ["row_id", PLACEMENT_LABEL] + [n for n in names[1:] if n != PLACEMENT_LABEL]

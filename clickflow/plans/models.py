@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from ..functions.expressions import utc_date
 from ..model import network as net
 from ..model import training
-from ..model.inputs import apply_inputs, fit_inputs
-from ..model.scoring import score_embedded, score_rows
+from ..model.inputs import apply_inputs, fit_inputs, table_row
+from ..model.scoring import score_rows
 from ..operators import metrics, sampling
 from ..operators.lookup import lookup
-from ..runtime import DEFAULT_BROADCAST_ROWS, bounded_rows, work_path
+from ..runtime import DEFAULT_BROADCAST_ROWS, bounded_rows, qualified_path, work_path
 from ..sources.tables import read_table
 from ..spec import CATEGORICAL, LABEL, NUMERIC, PLACEMENT_LABEL
 from .placements import placements
@@ -25,6 +25,7 @@ from .profiling import impressions, labelled
 # Small model used by the jobs: embedding width 4, two interaction layers of 8
 # maps, one hidden layer of 16 units.
 SMALL = dict(dim=4, cin=(8, 8), dnn=(16,))
+CLASS_WEIGHTS = {0: 0.25, 1: 0.75}
 
 
 # ----------------------------------------------------------------------------
@@ -106,38 +107,45 @@ def run_embed_fields(spark: SparkSession, data_dir: str, model_id: str = "model-
     return rows.select("row_id", F.inline(pairs))
 
 
-def dense_for_stored(dim: int = 4, seed: int = 1024):
-    cfg = net.ModelConfig(n_num=len(NUMERIC), n_cat=len(CATEGORICAL), cat_rows=0, dim=dim, seed=seed, **{
-        k: v for k, v in SMALL.items() if k != "dim"})
-    return cfg, net.init_dense(cfg)
+# ----------------------------------------------------------------------------
+# Scoring with a trained model
 
 
-def run_score_components(spark: SparkSession, data_dir: str, model_id: str = "model-a") -> DataFrame:
-    """Pooled interaction features and linear, interaction and deep logits per impression.
+def trained_model(spark: SparkSession, data_dir: str, model_dir: str | None):
+    """The last checkpoint in ``model_dir``; without one there, a model is trained into it first."""
+    model_dir = model_dir or work_path(spark, "train")
+    checkpoints = qualified_path(spark, f"{model_dir}/checkpoints")
+    if training.latest_checkpoint(checkpoints) is None:
+        run_train_interaction_model(spark, data_dir, out_dir=model_dir)
+    return training.latest_checkpoint(checkpoints)
 
-    The stored model holds first-order weights and field embeddings; its
-    interaction and deep tensors are not stored, so they take the model's seeded
-    initial values.
-    """
-    rows, _ = embedded_rows(spark, data_dir, model_id)
-    cfg, dense = dense_for_stored()
-    out = score_embedded(rows, dense, cfg, keep=["row_id"], source=impressions(spark, data_dir, ["row_id"]))
-    return out.select(F.lit(model_id).alias("model_id"), "row_id", "pooled", "z_lin", "z_cin", "z_dnn")
 
+def score_impressions(df: DataFrame, model, keep, components: bool = False) -> DataFrame:
+    """Click probabilities under a reloaded checkpoint, without the shift that its class weights cause."""
+    state, cfg, inputs = model
+    return score_rows(apply_inputs(df, inputs, keep), state.params, cfg, keep=keep, components=components, source=df,
+                      shift=math.log(CLASS_WEIGHTS[1] / CLASS_WEIGHTS[0]))
 
-def run_predict_clicks(spark: SparkSession, data_dir: str, model_id: str = "model-a", test_part: int = 7,
+
+def run_score_components(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Pooled interaction features, the three logits and the click probability of each impression."""
+    df = impressions(spark, data_dir, ["row_id", *NUMERIC, *CATEGORICAL])
+    scored = score_impressions(df, trained_model(spark, data_dir, model_dir), ["row_id"], components=True)
+    return scored.select("row_id", "pooled", F.col("z_lin").alias("linear_logit"), F.col("z_cin").alias("interaction_logit"),
+                         F.col("z_dnn").alias("deep_logit"), "p")
+
+
+def run_predict_clicks(spark: SparkSession, data_dir: str, model_dir: str | None = None, test_part: int = 7,
                        out_dir: str | None = None) -> DataFrame:
     """Click probability of every impression; the unlabelled day is also written as Id,Predicted."""
-    rows, _ = embedded_rows(spark, data_dir, model_id, keep=("row_id", "part_id"))
-    cfg, dense = dense_for_stored()
-    scored = score_embedded(rows, dense, cfg, keep=["row_id", "part_id"], source=impressions(spark, data_dir, ["row_id"]))
+    df = impressions(spark, data_dir, ["row_id", "part_id", *NUMERIC, *CATEGORICAL])
     out_dir = out_dir or work_path(spark, "predictions")
-    scored.select("row_id", "part_id", "p").write.mode("overwrite").parquet(out_dir)
+    score_impressions(df, trained_model(spark, data_dir, model_dir), ["row_id", "part_id"]).write.mode("overwrite").parquet(out_dir)
     result = spark.read.parquet(out_dir)
     (result.filter(F.col("part_id") == test_part).dropDuplicates(["row_id"])
-           .select(F.col("row_id").alias("Id"), F.col("p").alias("Predicted")).orderBy("Id").coalesce(1)
+           .select(F.col("row_id").alias("Id"), F.col("p").alias("Predicted")).orderBy("Id")
            .write.mode("overwrite").option("header", True).csv(f"{out_dir}-submission"))
-    return result.select(F.lit(model_id).alias("model_id"), "row_id", "part_id", "p")
+    return result.select("row_id", "part_id", "p")
 
 
 # ----------------------------------------------------------------------------
@@ -171,9 +179,9 @@ class MetricTable:
         return self.spark.read.parquet(self.path).dropDuplicates(["run_id", "fold", "step"])
 
 
-def shard_count(rows: int, rows_per_shard: int = 50_000, most: int = 64) -> int:
-    """Data-parallel width: one shard per ``rows_per_shard`` training rows."""
-    return max(1, min(most, math.ceil(rows / rows_per_shard)))
+def shard_count(spark: SparkSession, rows: int, rows_per_shard: int = 50_000) -> int:
+    """Data-parallel width: one shard per ``rows_per_shard`` training rows, as far as the cluster has cores."""
+    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_shard)))
 
 
 def fit_and_score(df: DataFrame, fold: int, numeric, categorical, label: str, weights: dict, *,
@@ -189,7 +197,7 @@ def fit_and_score(df: DataFrame, fold: int, numeric, categorical, label: str, we
     data = frame.filter(F.col(fold_col) != fold)
     sink = MetricTable(df.sparkSession, f"{out_dir}/metrics")
     n = data.count()
-    st = training.train(data, cfg, epochs=epochs, shards=shard_count(n), checkpoint_dir=f"{out_dir}/checkpoints/fold={fold}",
+    st = training.train(data, cfg, epochs=epochs, shards=shard_count(df.sparkSession, n), checkpoint_dir=f"{out_dir}/checkpoints/fold={fold}", inputs=fit,
                         metric_sink=sink, run_id=run_id, fold=fold, seed=seed, rows=n)
     shift = math.log(weights[1] / weights[0])
     scored = score_rows(frame.filter(F.col(fold_col) == fold), st.params, cfg, keep=["row_id", "label"], shift=shift)
@@ -199,56 +207,66 @@ def fit_and_score(df: DataFrame, fold: int, numeric, categorical, label: str, we
 
 
 def warm_start(cfg: net.ModelConfig, fit, stored: DataFrame) -> training.TrainState:
-    """Initial state with table rows taken from stored per-token weights and
-    embeddings where the vocabulary has the same token (model-sized, read once)."""
+    """Initial state with table rows taken from stored per-token weights and embeddings.
+
+    At most one stored token per table row reaches the driver.
+    """
     params = net.init_params(cfg)
-    joined = fit.vocab.join(stored.select("field", "token", "weight", "embedding"), ["field", "token"]).collect()
-    for r in joined:
-        row = fit.offsets[r["field"]] + r["idx"]
-        params["lin_cat"][row] = r["weight"]
-        if r["embedding"] is not None and len(r["embedding"]) == cfg.dim:
-            params["emb_cat"][row] = np.asarray(r["embedding"], dtype=float)
+    row = F.coalesce(*[F.when(F.col("field") == c, table_row(fit, c, F.col("token"))) for c in fit.categorical])
+    tokens = stored.filter(F.col("token").isNotNull()).withColumn("row", row).filter(F.col("row").isNotNull())
+    for r in tokens.groupBy("row").agg(F.min_by(F.struct("weight", "embedding"), "token").alias("w")).collect():
+        params["lin_cat"][r["row"]] = r["w"]["weight"]
+        if r["w"]["embedding"] is not None and len(r["w"]["embedding"]) == cfg.dim:
+            params["emb_cat"][r["row"]] = np.asarray(r["w"]["embedding"], dtype=float)
     return training.TrainState(params, net.adam_init(params))
 
 
-def run_train_interaction_model(spark: SparkSession, data_dir: str, epochs: int = 2, seed: int = 1024,
-                                out_dir: str | None = None) -> DataFrame:
-    """Class-weighted training on labelled impressions; returns the per-step loss and AUC log."""
-    out_dir = out_dir or work_path(spark, "train")
+def train_or_resume(spark: SparkSession, data_dir: str, out_dir: str, *, run_id: str, epochs: int, seed: int,
+                    start=None, max_rounds: int | None = None, rows_per_task: int = 8192) -> DataFrame:
+    """Train on labelled impressions from the last checkpoint in ``out_dir``, or from the beginning.
+
+    ``start(cfg, inputs)`` gives the first state of a new run.  Returns the
+    logged curve, in which each step appears once.
+    """
     df = labelled(impressions(spark, data_dir, ["row_id", "part_id", LABEL, *NUMERIC, *CATEGORICAL]))
-    fit = fit_inputs(df, NUMERIC, CATEGORICAL, LABEL)
-    cfg = model_config(fit, seed)
-    data = training_frame(df, fit, LABEL, {0: 0.25, 1: 0.75}).cache()
+    checkpoints = f"{out_dir}/checkpoints"
+    saved = training.latest_checkpoint(qualified_path(spark, checkpoints))
+    if saved:
+        state, cfg, fit = saved
+    else:
+        fit = fit_inputs(df, NUMERIC, CATEGORICAL, LABEL)
+        cfg = model_config(fit, seed)
+        state = start(cfg, fit) if start else None
+    data = training_frame(df, fit, LABEL, CLASS_WEIGHTS)
+    n = df.count()
     sink = MetricTable(spark, f"{out_dir}/metrics")
-    n = data.count()
-    training.train(data, cfg, epochs=epochs, shards=shard_count(n), checkpoint_dir=f"{out_dir}/checkpoints",
-                   metric_sink=sink, run_id="train", fold=0, seed=seed, rows=n)
-    data.unpersist()
+    training.train(data, cfg, epochs=epochs, shards=shard_count(spark, n), checkpoint_dir=checkpoints, metric_sink=sink,
+                   run_id=run_id, seed=seed, state=state, rows=n, inputs=fit, max_rounds=max_rounds, rows_per_task=rows_per_task)
     return sink.read()
 
 
+def run_train_interaction_model(spark: SparkSession, data_dir: str, epochs: int = 2, seed: int = 1024,
+                                out_dir: str | None = None) -> DataFrame:
+    """Class-weighted training on labelled impressions; returns the per-step loss and AUC log.
+
+    A run that was stopped goes on from its last checkpoint in ``out_dir``.
+    """
+    return train_or_resume(spark, data_dir, out_dir or work_path(spark, "train"), run_id="train", epochs=epochs, seed=seed)
+
+
 def run_resume_training_from_checkpoint(spark: SparkSession, data_dir: str, epochs: int = 2, stop_after: int = 1,
                                         seed: int = 1024, out_dir: str | None = None) -> DataFrame:
-    """A run warm-started from stored weights stops after ``stop_after`` rounds, then a
-    second run resumes from its last checkpoint and finishes; the curve has each step once."""
+    """Finish a stopped run from its last checkpoint; the curve has each step once.
+
+    If ``out_dir`` holds no checkpoint yet, a run that starts from stored weights
+    is first trained for ``stop_after`` rounds and stopped.
+    """
     out_dir = out_dir or work_path(spark, "resume")
-    df = labelled(impressions(spark, data_dir, ["row_id", "part_id", LABEL, *NUMERIC, *CATEGORICAL]))
-    fit = fit_inputs(df, NUMERIC, CATEGORICAL, LABEL)
-    cfg = model_config(fit, seed)
-    data = training_frame(df, fit, LABEL, {0: 0.25, 1: 0.75}).cache()
-    sink = MetricTable(spark, f"{out_dir}/metrics")
-    ckpt = f"{out_dir}/checkpoints"
-    stored = read_table(spark, data_dir, "model_weights").filter(F.col("model_id") == "model-a")
-    first = warm_start(cfg, fit, stored)
-    n = data.count()
-    training.train(data, cfg, epochs=epochs, checkpoint_dir=ckpt, metric_sink=sink, run_id="resume", seed=seed,
-                   state=first, max_rounds=stop_after, rows=n, rows_per_task=1024)
-    saved = training.latest_checkpoint(ckpt)
-    state = saved[0] if saved else None
-    training.train(data, cfg, epochs=epochs, checkpoint_dir=ckpt, metric_sink=sink, run_id="resume", seed=seed,
-                   state=state, rows=n, rows_per_task=1024)
-    data.unpersist()
-    return sink.read()
+    args = dict(run_id="resume", epochs=epochs, seed=seed, rows_per_task=1024)
+    if training.latest_checkpoint(qualified_path(spark, f"{out_dir}/checkpoints")) is None:
+        stored = read_table(spark, data_dir, "model_weights").filter(F.col("model_id") == "model-a")
+        train_or_resume(spark, data_dir, out_dir, start=lambda cfg, fit: warm_start(cfg, fit, stored), max_rounds=stop_after, **args)
+    return train_or_resume(spark, data_dir, out_dir, **args)
 
 
 def evaluate_fold(scored: DataFrame, eps: float = 1e-7, thresholds: int = 200):
@@ -283,7 +301,7 @@ def run_kfold_train_validate(spark: SparkSession, data_dir: str, k: int = 10, ep
     for fold in sorted(sizes):
         if sizes[fold] == 0 or total - sizes[fold] == 0:
             continue
-        (rows, ll, auc), _ = fit_and_score(df, fold, NUMERIC, CATEGORICAL, LABEL, {0: 0.25, 1: 0.75},
+        (rows, ll, auc), _ = fit_and_score(df, fold, NUMERIC, CATEGORICAL, LABEL, CLASS_WEIGHTS,
                                            run_id="kfold", out_dir=out_dir, epochs=epochs, seed=seed, lr=lr)
         results.append((fold, total - sizes[fold], rows, ll, auc))
     df.unpersist()
@@ -338,16 +356,12 @@ def run_kfold_train_placements(spark: SparkSession, data_dir: str, k: int = 10,
 
 
 def hashed_vector(df: DataFrame, cols, size: int, out: str = "hashed") -> DataFrame:
-    """Sparse vector of hashed ``field=value`` texts (numeric values hashed as text)."""
-    from pyspark.ml.feature import FeatureHasher
+    """Sparse binary vector of the buckets that a row's ``field=value`` texts hit (numeric values hashed as text)."""
+    from pyspark.ml.feature import Binarizer, FeatureHasher
 
-    staged = df.withColumns({f"_h_{c}": F.col(c).cast("string") for c in cols})
-    hasher = FeatureHasher(inputCols=[f"_h_{c}" for c in cols], outputCol=out, numFeatures=size)
-    renamed = staged
-    for c in cols:  # hash the text "<field>=<value>" under the field's own name
-        renamed = renamed.drop(c).withColumnRenamed(f"_h_{c}", c)
-    hasher.setInputCols(list(cols))
-    return hasher.transform(renamed)
+    texts = df.withColumns({c: F.col(c).cast("string") for c in cols})
+    counted = FeatureHasher(inputCols=list(cols), outputCol="_counted", numFeatures=size).transform(texts)
+    return Binarizer(threshold=0.5, inputCol="_counted", outputCol=out).transform(counted).drop("_counted")
 
 
 def positive_probability(df: DataFrame) -> DataFrame:
@@ -365,42 +379,57 @@ def shard_fold_frames(spark: SparkSession, data_dir: str, k: int):
 
 
 def run_hashed_logistic(spark: SparkSession, data_dir: str, size: int = 1000, k: int = 10,
-                        reg: float = 0.3) -> DataFrame:
-    """Logistic regression on all columns hashed as categoricals, cross-validated over shard folds."""
+                        regs: tuple = (0.1, 0.3, 1.0)) -> DataFrame:
+    """Logistic regression on all columns hashed as categoricals, cross-validated over shard folds.
+
+    The penalty is chosen for each fold on another fold that trains, never on the
+    one held out.  Features are not standardised, which would inflate rare buckets.
+    """
     from pyspark.ml.classification import LogisticRegression
 
     df, folds = shard_fold_frames(spark, data_dir, k)
     data = hashed_vector(df, [*NUMERIC, *CATEGORICAL], size).select("row_id", "fold", LABEL, "hashed").cache()
+
+    def loss(reg: float, train: DataFrame, test: DataFrame):
+        model = LogisticRegression(featuresCol="hashed", labelCol=LABEL, regParam=reg, maxIter=50, standardization=False).fit(train)
+        return metrics.log_loss(positive_probability(model.transform(test)), LABEL, "p", 1e-7).first()
+
     results = []
-    for fold in folds:
-        lr = LogisticRegression(featuresCol="hashed", labelCol=LABEL, regParam=reg, maxIter=50)
-        model = lr.fit(data.filter(F.col("fold") != fold))
-        scored = positive_probability(model.transform(data.filter(F.col("fold") == fold)))
-        ll = metrics.log_loss(scored, LABEL, "p", 1e-7).first()
+    for i, fold in enumerate(folds):
+        train, test = data.filter(F.col("fold") != fold), data.filter(F.col("fold") == fold)
+        reg = regs[-1]
+        if len(folds) > 2:
+            inner = folds[i - 1]
+            tried = {r: loss(r, train.filter(F.col("fold") != inner), train.filter(F.col("fold") == inner))["log_loss"] for r in regs}
+            reg = min(tried, key=tried.get)
+        ll = loss(reg, train, test)
         results.append((fold, ll["rows"], ll["log_loss"]))
     data.unpersist()
     return spark.createDataFrame(results, "fold int, test_rows bigint, log_loss double")
 
 
-def run_boosted_trees(spark: SparkSession, data_dir: str, hash_size: int | None = None, k: int = 10,
-                      iterations: int = 20, depth: int = 4) -> DataFrame:
+def run_boosted_trees(spark: SparkSession, data_dir: str, hash_size: int = 1000, k: int = 10, iterations: int = 20,
+                      depth: int = 2, leaf_rows: int = 200, step: float = 0.05) -> DataFrame:
     """Boosted trees on filled numerics (``numeric``) and with hashed categoricals
-    (``hashed``, ``hash_size`` buckets, 1000 when unset), cross-validated over shard folds."""
+    (``hashed``, ``hash_size`` buckets), cross-validated over shard folds.  Fills come from all stored rows."""
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
 
     df, folds = shard_fold_frames(spark, data_dir, k)
-    filled = filled_records(df).withColumn(LABEL, F.col(LABEL).cast("int"))
-    raw = df.select("row_id", *CATEGORICAL).dropDuplicates(["row_id"])
+    stored = impressions(spark, data_dir, ["row_id", "part_id", LABEL, *NUMERIC, *CATEGORICAL])
+    fold_of = df.select("part_id", "fold").distinct()  # one row per shard
+    filled = filled_records(stored).drop("fold", LABEL)
+    raw = df.select("row_id", LABEL, *CATEGORICAL).dropDuplicates(["row_id"])
     filled = filled.drop(*CATEGORICAL).join(raw, "row_id")
-    filled = hashed_vector(filled, CATEGORICAL, hash_size or 1000)
+    filled = hashed_vector(filled.join(F.broadcast(fold_of), "part_id"), CATEGORICAL, hash_size)
     num_vec = VectorAssembler(inputCols=list(NUMERIC), outputCol="numeric").transform(filled)
     both = VectorAssembler(inputCols=["numeric", "hashed"], outputCol="both").transform(num_vec)
     data = both.select("row_id", "fold", LABEL, "numeric", "both").cache()
     results = []
     for variant, col in (("numeric", "numeric"), ("hashed", "both")):
         for fold in folds:
-            gbt = GBTClassifier(featuresCol=col, labelCol=LABEL, maxIter=iterations, maxDepth=depth, seed=1024)
+            gbt = GBTClassifier(featuresCol=col, labelCol=LABEL, maxIter=iterations, maxDepth=depth,
+                                minInstancesPerNode=leaf_rows, stepSize=step, seed=1024)
             model = gbt.fit(data.filter(F.col("fold") != fold))
             scored = positive_probability(model.transform(data.filter(F.col("fold") == fold)))
             ll = metrics.log_loss(scored, LABEL, "p", 1e-7).first()

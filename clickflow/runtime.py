@@ -109,6 +109,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return re.sub("^file:/+", "file:///", files.makeQualified(target).toString())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def open_store(path: str):
     """File system and path within it for a qualified path; works in tasks, too."""
     import pyarrow.fs as pafs

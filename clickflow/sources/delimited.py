@@ -42,11 +42,6 @@ def read_parts(spark: SparkSession, root: str, schema: T.StructType | None = Non
                      rel.alias("source_file"))
 
 
-def feed_fields(lines: DataFrame, line: str = "line") -> Column:
-    """Fields of a line after removing one trailing carriage return (empty fields kept)."""
-    return F.split(F.regexp_replace(F.col(line), "\r$", ""), "\t", -1)
-
-
 def _typed_columns(fields: Column, is_test: Column) -> list[Column]:
     base = F.when(is_test, F.lit(0)).otherwise(F.lit(1))
     at = lambda i: F.try_element_at(fields, (base + F.lit(i + 1)).cast("int"))
@@ -61,7 +56,7 @@ def _typed_columns(fields: Column, is_test: Column) -> list[Column]:
 
 def _staged(lines: DataFrame) -> DataFrame:
     # Split once into a column; later expressions refer to it instead of re-splitting.
-    return (lines.withColumn("_text", F.regexp_replace(F.col("line"), "\r$", ""))
+    return (lines.withColumn("_text", F.regexp_replace(F.col("line"), r"\r\z", ""))
                  .withColumn("_fields", F.split(F.col("_text"), "\t", -1))
                  .withColumn("_test", F.col("file_name").startswith("test/")))
 

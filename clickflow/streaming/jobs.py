@@ -13,17 +13,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.counts import long_format
-from ..runtime import ship_package, work_path
+from ..runtime import path_exists, ship_package, work_path
 from ..sources import delimited
+from ..sources.tables import table_path
 from ..spec import CATEGORICAL, LABEL
 
 
-def file_stream(spark: SparkSession, folder: str, glob: str, files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files matching ``glob`` in ``folder`` as a stream."""
+FILES_PER_BATCH = 1_000
+
+
+def table_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """New files of a Parquet table as a stream; the table is a folder of files or a single file."""
     ship_package(spark)
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-                 .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    if status.isDirectory():
+        return reader.parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def run_until_caught_up(stream_writer) -> None:
@@ -40,13 +48,13 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     return df.filter(F.col("batch") == last).drop("batch")
 
 
-def stream_label_counts(spark: SparkSession, folder: str, glob: str, out_dir: str) -> DataFrame:
+def stream_label_counts(spark: SparkSession, table: str, out_dir: str) -> DataFrame:
     """Running clicked, non-clicked and total counts per shard.
 
     The aggregation state lives in the checkpoint; each batch publishes the full
     table of counts, and readers take the latest published batch.
     """
-    rows = file_stream(spark, folder, glob)
+    rows = table_stream(spark, table)
     counts = rows.groupBy("part_id").agg(F.count_if(F.col(LABEL) == 1).alias("clicked"),
                                          F.count_if(F.col(LABEL) == 0).alias("non_clicked"),
                                          F.count(F.lit(1)).alias("total"))
@@ -59,14 +67,14 @@ def stream_label_counts(spark: SparkSession, folder: str, glob: str, out_dir: st
     return latest_batch(spark, f"{out_dir}/counts").select("part_id", "clicked", "non_clicked", "total")
 
 
-def stream_new_tokens(spark: SparkSession, folder: str, glob: str, out_dir: str, cols=CATEGORICAL) -> DataFrame:
+def stream_new_tokens(spark: SparkSession, table: str, out_dir: str, cols=CATEGORICAL) -> DataFrame:
     """Per shard and field: distinct tokens, tokens never seen in earlier shards, and
     the running vocabulary size, with shards arriving in order.
 
     The seen vocabulary is a table of ``(field, token, first_part)`` kept across
     batches and restarts; a batch adds only tokens absent from it.
     """
-    rows = file_stream(spark, folder, glob)
+    rows = table_stream(spark, table)
     seen_path, shard_path = f"{out_dir}/seen", f"{out_dir}/shard_tokens"
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
@@ -75,12 +83,9 @@ def stream_new_tokens(spark: SparkSession, folder: str, glob: str, out_dir: str,
                   .filter(F.col("token").isNotNull()).distinct())
         tokens.write.mode("overwrite").parquet(f"{shard_path}/batch={batch_id}")
         first = tokens.groupBy("field", "token").agg(F.min("part_id").alias("first_part"))
-        try:
-            earlier = s.read.parquet(seen_path).filter(F.col("batch") < batch_id).select("field", "token")
-            first = first.join(earlier, ["field", "token"], "left_anti")
-        except Exception as err:  # the first batch finds no table yet
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
+        if path_exists(s, seen_path):  # perhaps without a finished batch
+            known = s.read.schema("field string, token string, batch long").parquet(seen_path)
+            first = first.join(known.filter(F.col("batch") < batch_id).select("field", "token"), ["field", "token"], "left_anti")
         first.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
 
     run_until_caught_up(rows.writeStream.foreachBatch(absorb).option("checkpointLocation", f"{out_dir}/checkpoint"))
@@ -96,9 +101,9 @@ def stream_new_tokens(spark: SparkSession, folder: str, glob: str, out_dir: str,
                       F.sum("new_tokens").over(running).cast("long").alias("known_total"))
 
 
-def ingest_feed(spark: SparkSession, folder: str, glob: str, out_dir: str) -> DataFrame:
+def ingest_feed(spark: SparkSession, table: str, out_dir: str) -> DataFrame:
     """Feed lines to a typed record table and a quarantine table as they arrive."""
-    lines = file_stream(spark, folder, glob)
+    lines = table_stream(spark, table)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         classified = delimited.classify_lines(batch).cache()
@@ -115,14 +120,14 @@ def ingest_feed(spark: SparkSession, folder: str, glob: str, out_dir: str) -> Da
 
 def run_stream_label_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-shard click counts kept up to date while impressions stream in."""
-    return stream_label_counts(spark, data_dir, "impression_log.parquet", out_dir or work_path(spark, "stream-counts"))
+    return stream_label_counts(spark, table_path(data_dir, "impression_log"), out_dir or work_path(spark, "stream-counts"))
 
 
 def run_stream_new_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Vocabulary growth per shard and field as shards stream in."""
-    return stream_new_tokens(spark, data_dir, "impression_log.parquet", out_dir or work_path(spark, "stream-tokens"))
+    return stream_new_tokens(spark, table_path(data_dir, "impression_log"), out_dir or work_path(spark, "stream-tokens"))
 
 
 def run_ingest_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming feed ingestion into typed records with quarantine; restart-safe."""
-    return ingest_feed(spark, data_dir, "feed_lines.parquet", out_dir or work_path(spark, "stream-feed"))
+    return ingest_feed(spark, table_path(data_dir, "feed_lines"), out_dir or work_path(spark, "stream-feed"))

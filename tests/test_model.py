@@ -84,7 +84,7 @@ def test_resume_continues_exactly(spark):
     straight = training.train(data, cfg, epochs=2, rows_per_task=200, shards=2)
     ckpt = os.path.join(tempfile.mkdtemp(prefix="resume-"), "ckpt")
     training.train(data, cfg, epochs=2, rows_per_task=200, shards=2, checkpoint_dir=ckpt, max_rounds=3)
-    state, _ = training.latest_checkpoint(ckpt)
+    state, _, _ = training.latest_checkpoint(ckpt)
     resumed = training.train(data, cfg, epochs=2, rows_per_task=200, shards=2, checkpoint_dir=ckpt, state=state)
     assert resumed.step == straight.step
     for k in straight.params:
