@@ -17,7 +17,9 @@ from .byte_pieces import byte_pieces
 
 # The split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 300_000  # distinct words whose ids a task keeps; beyond that it starts over
+_SHORT = 100  # bytes of a word whose pairs are scanned at each merge
+_NONE = 1 << 62  # rank of a pair that doesn't merge
+REMEMBERED = 800_000  # distinct words whose ids a task keeps; beyond that it starts over
 
 
 def parse_ranks(content: str) -> dict[bytes, int]:
@@ -28,11 +30,27 @@ def parse_ranks(content: str) -> dict[bytes, int]:
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one word: its bytes, after merging the adjacent pair of lowest rank again and again.
 
-    Among pairs of equal rank the leftmost goes first.  A heap of pairs keeps
-    the time near linear for words of any length.
+    Among pairs of equal rank the leftmost goes first.
     """
     if (whole := ranks.get(word)) is not None:
         return [whole]
+    if len(word) > _SHORT:
+        return _merge_long(word, ranks)
+    parts = [word[i:i + 1] for i in range(len(word))]
+    pairs = [ranks.get(word[i:i + 2], _NONE) for i in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) < _NONE:
+        i = pairs.index(lowest)
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        del pairs[i]
+        if i < len(pairs):
+            pairs[i] = ranks.get(parts[i] + parts[i + 1], _NONE)
+        if i:
+            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], _NONE)
+    return [ranks[p] for p in parts]
+
+
+def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same with a heap of pairs, which keeps the time near linear in the length."""
     parts: list[bytes | None] = [word[i:i + 1] for i in range(len(word))]
     after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
     pairs = [(r, i) for i in range(len(parts) - 1) if (r := ranks.get(word[i:i + 2])) is not None]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_END = "</w>"
-REMEMBERED = 300_000  # words whose counts a task keeps; beyond that it starts over
+REMEMBERED = 1_000_000  # words whose counts a task keeps; beyond that it starts over
 
 
 def whole_tokens(tokenizer_json: str) -> frozenset[str]:
