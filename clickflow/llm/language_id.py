@@ -114,4 +114,5 @@ def predict_language(df: DataFrame, text: str, profiles: DataFrame) -> Column:
         for texts in batches:
             yield pd.DataFrame([nearest(t) for t in texts], columns=["language", "score"])
 
-    return predict(F.col(text))
+    # Marked so that a filter on the result isn't pushed below it, which would run the prediction twice.
+    return predict.asNondeterministic()(F.col(text))

@@ -69,6 +69,15 @@ def test_languages_of_held_out_texts(spark):
     assert df.select(language_id.predict_language(df, "text", none).alias("f")).where("f.language <> 'und'").count() == 0
 
 
+def test_a_filter_on_the_language_does_not_predict_twice(spark, capsys):
+    df = spark.createDataFrame([("abra kedo", "aa"), ("xylu wozq", "bb")], "text string, lang string")
+    profiles = language_id.learn_profiles(df, "text", "lang")
+    found = df.withColumn("found", language_id.predict_language(df, "text", profiles)).where("found.language = 'aa'")
+    assert [r.lang for r in found.collect()] == ["aa"]
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def brute_fingerprint(text, words):
     parts = (text or "").encode().lower().split()
     shingles = [b" ".join(parts[i:i + words]) for i in range(max(1, len(parts) - words + 1))] if parts else []
