@@ -32,7 +32,7 @@ from .frames import stage, whole_buckets
 LENGTH = 100
 GRAM = 32
 HOT_ANCHOR = 20_000  # stretches around one anchor; beyond that their windows are dealt out one by one
-_BUFFER = 1_000_000  # bytes hashed at once
+_BUFFER = 250_000  # bytes hashed at once
 _SHALLOW = 32  # bytes; a multiple of 8
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 24) - 1)
