@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -117,6 +118,11 @@ def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
     return doc[new], start[new], end[np.append(new[1:], len(doc)) - 1] if len(doc) else end
 
 
+def _any_task(n: int) -> np.ndarray:
+    """Keys for ranges that are already known and need no comparison."""
+    return np.random.default_rng(n).integers(-(1 << 62), 1 << 62, n)
+
+
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first of equal stretches of a batch, and the ranges (``covered``) of the others."""
     finder = _Stretches()
@@ -126,7 +132,7 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         kept, more = found[:, order[~repeat]], found[:, order[repeat]]
         yield pa.RecordBatch.from_arrays([*map(pa.array, kept), pa.array(np.zeros(kept.shape[1], bool))], [*_Stretches.columns, "covered"])
         doc, start, end = _merged(more[2], more[3], more[3] + more[4] + LENGTH - 1)
-        spread = np.random.default_rng(len(doc)).integers(-(1 << 62), 1 << 62, len(doc))  # no key: any task will do
+        spread = _any_task(len(doc))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (spread, spread, doc, start, end - start - LENGTH + 1, np.zeros_like(doc), np.ones(len(doc), bool))],
                                          [*_Stretches.columns, "covered"])
 
@@ -222,7 +228,10 @@ def repeated_ranges(doc: np.ndarray, start: np.ndarray, windows: np.ndarray, anc
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bytes of the wanted stretches; those of hot anchors window by window, equal ones of a batch once."""
+    """Bytes of the wanted stretches; those of hot anchors window by window, equal ones of a batch once.
+
+    The other copies in the batch are known as repeats: their ranges follow without bytes.
+    """
     names = ["gram", "doc", "start", "windows", "anchor", "body"]
     for batch in batches:
         rows: list[tuple] = []
@@ -235,16 +244,26 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     continue
                 for k in range(w["windows"]):
                     single.setdefault(body[k:k + LENGTH], []).append((doc, w["start"] + k))
+        more: list[tuple[int, int]] = []
         for body, places in single.items():
             gram = int.from_bytes(hashlib.blake2b(body, digest_size=8).digest(), signed=True)
             first = min(places)
             rows.append((gram, *first, 1, 0, body))
-            rows += [(gram, *p, 1, 0, None) for p in set(places) - {first}]  # without bytes: known as a repeat
+            more += [p for p in places if p != first]
+        doc, start = np.array(more, dtype=np.int64).reshape(-1, 2).T
+        doc, start, end = _merged(doc, start, start + LENGTH)
+        rows += [(*r, 0, None) for r in zip(*(x.tolist() for x in (_any_task(len(doc)), doc, start, end - start - LENGTH + 1)))]
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 6, [pa.int64()] * 5 + [pa.binary()])], names)
 
 
 def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_buckets(batches, ["gram"], 20_000):
+        known = table.filter(pc.is_null(table["body"]))
+        start = known["start"].to_numpy()
+        yield pa.RecordBatch.from_pydict({"doc": known["doc"].to_numpy(), "start": start, "end": start + known["windows"].to_numpy() + LENGTH - 1})
+        table = table.filter(pc.is_valid(table["body"]))
+        if not table.num_rows:
+            continue
         doc, start, windows, anchor = (table[c].to_numpy() for c in ("doc", "start", "windows", "anchor"))
         low, high = repeated_ranges(doc, start, windows, anchor, table["body"].to_pylist())
         hit = high >= 0
@@ -272,13 +291,12 @@ def repeated_spans(df: DataFrame, key: str, text: str) -> DataFrame:
     hot = open_.groupBy("gram").count().where(F.col("count") > HOT_ANCHOR).select("gram", F.lit(True).alias("hot"))
     wanted = (open_.join(hot, "gram", "left").groupBy("doc")
               .agg(F.collect_set(F.struct("gram", "start", "windows", "anchor", F.coalesce("hot", F.lit(False)).alias("hot"))).alias("wanted")))
-    bodies = texts.join(wanted, "doc").select("doc", "text", "wanted").mapInArrow(
+    # Which copy keeps its bytes depends on the batches: all ranges come from one pass, and a repeated task sees the same order.
+    bodies = texts.join(wanted, "doc").select("doc", "text", "wanted").sortWithinPartitions("doc").mapInArrow(
         _cut_stretches, "gram long, doc long, start long, windows long, anchor long, body binary")
-    alone = bodies.where("body is null").select("doc", "start", (F.col("start") + LENGTH).alias("end"))
-    found = (bodies.where("body is not null").repartition("gram").sortWithinPartitions("gram")
+    found = (bodies.repartition("gram").sortWithinPartitions("gram")
              .mapInArrow(_compare_stretches, "doc long, start long, end long"))
-    has_hot = not hot.isEmpty()
-    return known.unionByName(found).unionByName(alone) if has_hot else known.unionByName(found)
+    return known.unionByName(found)
 
 
 def _texts(df: DataFrame, key: str, text: str) -> DataFrame:

@@ -148,6 +148,27 @@ def test_repeated_passages(spark, monkeypatch, hot):
     assert got == {i: r[1] for i, r in enumerate(brute_repeats(texts[:20]))}
 
 
+def test_repeats_around_hot_anchors_do_not_depend_on_batch_borders(spark, monkeypatch):
+    cut = suffix_dedup._cut_stretches
+
+    def cut_anywhere(batches):  # each run of a task gets other borders
+        sizes = random.Random()
+        for batch in batches:
+            at = 0
+            while at < batch.num_rows:
+                size = sizes.randint(1, 6)
+                yield from cut(iter([batch.slice(at, size)]))
+                at += size
+
+    monkeypatch.setattr(suffix_dedup, "HOT_ANCHOR", 3)
+    monkeypatch.setattr(suffix_dedup, "_cut_stretches", cut_anywhere)
+    rng = random.Random(8)
+    shared = prose(rng, 60)
+    texts = [" ".join([prose(rng, 30), shared[rng.randint(0, 99):], prose(rng, 30)]) for _ in range(120)]
+    got = suffix_dedup.remove_repeats(frame(spark, texts), "doc_id", "text").orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got] == brute_repeats(texts)
+
+
 def test_strings_are_sorted_with_common_prefixes():
     rng = np.random.default_rng(7)
     rows = rng.integers(97, 99, (500, 100), dtype=np.uint8)
