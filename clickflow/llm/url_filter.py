@@ -2,10 +2,9 @@
 
 Two variable-order Markov models over characters, one of accepted and one of
 rejected URLs, are compared: the score of a URL is the mean over its characters
-of ``log P_accepted - log P_rejected``.  Contexts of up to ``ORDER`` characters
-are kept where they hold at least the share ``RAREST`` of the training
-characters, so a model has at most ``ORDER / RAREST`` contexts at any corpus
-size.  Probabilities of a context are smoothed with those of the context that
+of ``log P_accepted - log P_rejected``.  Every context of up to ``ORDER``
+characters that the training URLs hold is kept, so the models grow with the
+corpus.  Probabilities of a context are smoothed with those of the context that
 is one character shorter.  The cut between both verdicts is calibrated on URLs
 that took no part in the counts.
 """
@@ -22,7 +21,7 @@ from .frames import stage
 
 SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789/.-_~%:=*"  # any other character counts as *
 ORDER = 4
-RAREST = 1e-4
+COMMON = 1e-5  # share of all characters from which a gram is looked up without a shuffle
 SMOOTHING = 4.0
 START = "^" * ORDER
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -88,8 +87,6 @@ def fit_url_model(labelled: DataFrame, address: str, accepted: str) -> UrlModel:
     by_symbol = F.map_from_entries(F.collect_list(F.struct("symbol", F.struct("yes", "no"))))  # at most len(SYMBOLS) entries
     tables = stage(counts.groupBy("context").agg(by_symbol.alias("seen"), F.sum("yes").alias("yes"), F.sum("no").alias("no")),
                    "url-contexts")
-    total = tables.where("context = ''").agg(F.sum(F.col("yes") + F.col("no"))).first()[0] or 0.0
-    tables = tables.where((F.col("yes") + F.col("no") >= total * RAREST) & (F.length("context") <= ORDER))
 
     symbols = F.array(*[F.lit(i + 1) for i in range(len(SYMBOLS))])
     even = F.transform(symbols, lambda s: F.lit(1.0 / len(SYMBOLS)))
@@ -144,11 +141,27 @@ def _calibrated_cut(scored: DataFrame) -> float:
 
 def score_urls(df: DataFrame, address: str, model: UrlModel) -> DataFrame:
     """``address`` and ``score`` for each different non-empty address of ``df``."""
-    grams = _with_contexts(_grams(df.select(F.col(address).alias("address")), "address"))
-    found = grams.join(F.broadcast(model.contexts), "context", "left")
-    return (found.groupBy("address")
-            .agg((F.sum(F.coalesce(F.element_at("weights", F.col("symbol")), F.lit(0.0)))
-                  / F.count_if(F.col("context") == "")).alias("score")))
+    grams = _grams(df.select(F.col(address).alias("address")), "address")
+    weights = stage(_gram_weights(grams, model), "url-grams")
+    least = (weights.agg(F.sum("n")).first()[0] or 0) * COMMON
+    # Grams that many URLs share would meet in one task; there are at most 1 / COMMON of them.
+    common = weights.where(F.col("n") >= least).select("gram", "weight")
+    rare = weights.where(F.col("n") < least).select("gram", "weight")
+    found = grams.join(F.broadcast(common), "gram", "left")
+    rest = found.where("weight is null").drop("weight").join(rare, "gram")
+    return (found.where("weight is not null").select("address", "weight").unionByName(rest.select("address", "weight"))
+            .groupBy("address").agg(F.avg("weight").alias("score")))
+
+
+def _gram_weights(grams: DataFrame, model: UrlModel) -> DataFrame:
+    """``gram``, its number ``n`` and its ``weight``, the sum over all contexts found, for each different gram."""
+    kinds = grams.groupBy("gram").agg(F.count("*").alias("n"))
+    parts = _with_contexts(kinds.withColumn("whole", F.col("gram")))
+    short = F.length("context") <= 2  # few contexts, each with very many grams
+    found = (parts.where(short).join(F.broadcast(model.contexts.where(short)), "context", "left")
+             .unionByName(parts.where(~short).join(model.contexts.where(~short), "context", "left")))
+    weight = F.coalesce(F.element_at("weights", F.col("symbol")), F.lit(0.0))
+    return found.groupBy(F.col("whole").alias("gram")).agg(F.first("n").alias("n"), F.sum(weight).alias("weight"))
 
 
 def filter_urls(df: DataFrame, url: str, rules: dict[str, str]) -> DataFrame:

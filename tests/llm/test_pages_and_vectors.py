@@ -35,6 +35,22 @@ def test_models_tell_unknown_urls_apart(spark):
     assert scores["http://other.net/news/story-x"] > model.cut > scores["http://y.biz/casino-win/7"]
 
 
+def test_rare_contexts_count_however_large_the_corpus(spark):
+    common = [(f"http://hot.net/page/{i}", i % 2 == 0) for i in range(8_000)]
+    rare = [(f"http://hot.net/{word}/{i}", word == "qjxz") for word in ("qjxz", "zvkq") for i in range(12)]
+    model = url_filter.fit_url_model(spark.createDataFrame(common + rare, "url string, ok boolean"), "url", "ok")
+    assert {r.context for r in model.contexts.where("context in ('qjxz', 'zvkq', 'hot.')").collect()} == {"qjxz", "zvkq", "hot."}
+    fresh = ["http://hot.net/qjxz/x", "http://hot.net/zvkq/x", "http://hot.net/page/7"]
+    scores = {r.address: r.score for r in url_filter.score_urls(spark.createDataFrame([(u,) for u in fresh], "url string"), "url", model).collect()}
+    weights = {r.context: r.weights for r in model.contexts.collect()}
+    for url in fresh:
+        text, total = url_filter.START + url, 0.0
+        for i in range(4, len(text)):
+            total += sum(weights[text[i - k:i]][url_filter.SYMBOLS.index(text[i])] for k in range(5) if text[i - k:i] in weights)
+        assert scores[url] == pytest.approx(total / len(url))
+    assert scores[fresh[0]] > scores[fresh[2]] > scores[fresh[1]]
+
+
 def test_archives_round_trip(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(warc, "CHUNK", 1_000)
     monkeypatch.setattr(warc, "ARCHIVE", 20_000)
