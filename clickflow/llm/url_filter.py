@@ -169,14 +169,16 @@ def filter_urls(df: DataFrame, url: str, rules: dict[str, str]) -> DataFrame:
 
     ``rules`` maps ``host/path`` to a verdict; the longest fitting rule decides.
     The URLs that rules decide are the examples from which the two models learn,
-    and the models decide all others.  A null URL, or one without ``://``, has an
+    and the models decide all others; they see whole URLs, with what follows ``?``
+    or ``#``.  A null URL, or one without ``://``, has an
     empty host and path, a null score, and is blocked.  Repeated rows are judged
     alike; columns of ``df`` with one of the new names are replaced.
     """
     kept = [c for c in df.columns if c not in ("host", "path", "rule", "score", "verdict")]
     parts = df.withColumns({"_host": url_host(F.col(url)), "_path": url_path(F.col(url))})
     parts = parts.withColumn("_rule", matching_rule(F.col("_host"), F.col("_path"), rules))
-    parts = parts.withColumn("_address", F.concat("_host", "_path"))
+    rest = F.regexp_extract(F.col(url), r"(?s)^.*?://(.*)", 1)
+    parts = parts.withColumn("_address", F.when(rest != "", F.col(url)).otherwise(""))
     by_rule = F.coalesce(*[F.when(F.col("_rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     parts = parts.withColumn("_ruled", by_rule)
     model = fit_url_model(parts.where("_rule is not null").select("_address", (F.col("_ruled") == "allow").alias("_ok")),

@@ -51,6 +51,14 @@ def test_rare_contexts_count_however_large_the_corpus(spark):
     assert scores[fresh[0]] > scores[fresh[2]] > scores[fresh[1]]
 
 
+def test_models_see_what_follows_the_path(spark):
+    urls = [f"http://a{i}.org/go?to=news-{i}" for i in range(200)] + [f"http://a{i}.com/de/go?to=casino-{i}" for i in range(200)]
+    fresh = ["http://b.net/go?to=news-x", "http://b.net/go?to=casino-x", "http://b.net/go#news-x", "http://b.net/go#casino-x"]
+    rows = url_filter.filter_urls(spark.createDataFrame([(u,) for u in urls + fresh], "url string"), "url", URL_RULES)
+    scores = {r.url: r.score for r in rows.where("rule is null").collect()}
+    assert scores[fresh[0]] > scores[fresh[1]] and scores[fresh[2]] > scores[fresh[3]]
+
+
 def test_archives_round_trip(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(warc, "CHUNK", 1_000)
     monkeypatch.setattr(warc, "ARCHIVE", 20_000)
