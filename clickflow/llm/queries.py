@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..runtime import work_path
 from ..sources.tables import read_table
-from . import (byte_bpe, embedding_dedup, hash_forest, language_id, packing, simhash, suffix_dedup, token_counts, url_filter,
-               warc)
+from . import (byte_bpe, embedding_dedup, fill_in_middle, first_fit, hard_negatives, hash_forest, language_id, packing, simhash,
+               suffix_dedup, token_counts, url_filter, warc)
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -92,3 +92,38 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     digests = byte_bpe.round_trip_digests(spark, F.col("text"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return documents.select("doc_id", digests.alias("found")).select("doc_id", "found.*")
+
+
+def mine_label_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of another label that come close to the positives of every hundredth embedding.
+
+    One label in seven is moved to the next class, so that similar vectors of
+    different labels occur; components are counted in steps of 1/256, which
+    makes all scores whole numbers.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
+    embeddings = embeddings.withColumns({
+        "label": F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")),
+        "embedding": F.transform("embedding", lambda x: _whole_steps(x.cast("double")))})
+    found = hard_negatives.mine_hard_negatives(embeddings, "vec_id", "embedding", "label", F.col("vec_id") % 100 == 0)
+    return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")})
+
+
+def _whole_steps(x: Column) -> Column:
+    """``floor(256 * x)`` as a double; null, NaN and infinity stay as they are."""
+    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(256 * x).cast("double"))
+
+
+def move_document_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, and digests of the result and of the text restored from it."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    moved = fill_in_middle.move_middles(documents, "doc_id", "text")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                        digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def pack_documents_first_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document, or piece of one, in sequences of at most 4,096 tokens of the lower-casing word tokenizer."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return first_fit.pack_first_fit(documents, "text", tokenizer_file("word_bpe_49k.json"), capacity=4096, end_id=2)
