@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+import uuid
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.expressions import utc_date
+from ..functions.expressions import log_loss_term, utc_date
 from ..model import network as net
 from ..model import training
-from ..model.inputs import apply_inputs, fit_inputs, table_row
+from ..model.inputs import apply_inputs, fit_inputs, token_key
 from ..model.scoring import score_rows
 from ..operators import metrics, sampling
 from ..operators.lookup import lookup
@@ -111,7 +113,7 @@ def run_embed_fields(spark: SparkSession, data_dir: str, model_id: str = "model-
 # Scoring with a trained model
 
 
-def trained_model(spark: SparkSession, data_dir: str, model_dir: str | None):
+def trained_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> training.TrainState:
     """The last checkpoint in ``model_dir``; without one there, a model is trained into it first."""
     model_dir = model_dir or work_path(spark, "train")
     checkpoints = qualified_path(spark, f"{model_dir}/checkpoints")
@@ -120,11 +122,14 @@ def trained_model(spark: SparkSession, data_dir: str, model_dir: str | None):
     return training.latest_checkpoint(checkpoints)
 
 
-def score_impressions(df: DataFrame, model, keep, components: bool = False) -> DataFrame:
-    """Click probabilities under a reloaded checkpoint, without the shift that its class weights cause."""
-    state, cfg, inputs = model
-    return score_rows(apply_inputs(df, inputs, keep), state.params, cfg, keep=keep, components=components, source=df,
-                      shift=math.log(CLASS_WEIGHTS[1] / CLASS_WEIGHTS[0]))
+def score_impressions(df: DataFrame, state: training.TrainState, keep, components: bool = False, weights: dict = CLASS_WEIGHTS) -> DataFrame:
+    """Click probabilities under a reloaded checkpoint, without the shift that its class weights cause.
+
+    Rows without a column ``model`` are scored by the only one, number 0.
+    """
+    rows = df if "model" in df.columns else df.withColumn("model", F.lit(0))
+    return score_rows(apply_inputs(rows, state.inputs, keep), state.dense, state.token_table(df.sparkSession), state.cfg, keep=keep,
+                      components=components, shift=math.log(weights[1] / weights[0]))
 
 
 def run_score_components(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -152,100 +157,81 @@ def run_predict_clicks(spark: SparkSession, data_dir: str, model_dir: str | None
 # Training
 
 
-def model_config(fit, seed: int = 1024, **kw) -> net.ModelConfig:
-    args = dict(SMALL, lr=0.002, l2=1e-4, batch_size=128, seed=seed)
+def model_config(inputs: dict, seed: int = 1024, **kw) -> net.ModelConfig:
+    some = next(iter(inputs.values()))
+    args = dict(SMALL, lr=0.001, l2=1e-3, batch_size=128, seed=seed)
     args.update(kw)
-    return net.ModelConfig(n_num=len(fit.numeric), n_cat=len(fit.categorical), cat_rows=max(fit.cat_rows, 1), **args)
-
-
-def training_frame(df: DataFrame, fit, label: str, weights: dict, extra=()) -> DataFrame:
-    staged = sampling.class_weights(df, label, weights).withColumn("_key", F.xxhash64("row_id"))
-    return apply_inputs(staged.withColumnRenamed(label, "label") if label != "label" else staged, fit,
-                        keep=["row_id", "label", "weight", "_key", *extra])
-
+    return net.ModelConfig(n_num=len(some.numeric), n_cat=len(some.categorical), cat_rows=0, **args)
 
-class MetricTable:
-    """Appends logged ``(run_id, fold, step, loss, auc)`` rows to a Parquet table."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+def training_frame(df: DataFrame, inputs: dict, label: str, weights: dict) -> DataFrame:
+    """Encoded rows to learn from, with their loss weights."""
+    return apply_inputs(sampling.class_weights(df, label, weights).withColumn("label", F.col(label)), inputs, keep=["label", "weight", "_key"])
 
-    def __call__(self, rows):
-        if rows:
-            self.spark.createDataFrame(rows, "run_id string, fold int, step bigint, loss double, auc double") \
-                .write.mode("append").parquet(self.path)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).dropDuplicates(["run_id", "fold", "step"])
+def start_model(df: DataFrame, numeric, categorical, folder: str, seed: int, **config) -> training.TrainState:
+    """Fit the inputs of each ``model`` on its rows and set up its weights."""
+    inputs = fit_inputs(df, numeric, categorical)
+    return training.initial_state(df, model_config(inputs, seed, **config), inputs, folder, seed)
 
 
-def shard_count(spark: SparkSession, rows: int, rows_per_shard: int = 50_000) -> int:
-    """Data-parallel width: one shard per ``rows_per_shard`` training rows, as far as the cluster has cores."""
-    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_shard)))
+def cross_validate(df: DataFrame, numeric, categorical, label: str, weights: dict, *, run_id: str, out_dir: str, epochs: int,
+                   seed: int = 1024) -> DataFrame:
+    """A fresh model for each value of ``fold``, fitted on the other folds and scored on its own.
 
-
-def fit_and_score(df: DataFrame, fold: int, numeric, categorical, label: str, weights: dict, *,
-                  run_id: str, out_dir: str, epochs: int = 2, seed: int = 1024, fold_col: str = "fold",
-                  lr: float = 0.002):
-    """Fit inputs and a model on the rows outside ``fold``, then score the rows of
-    ``fold`` with the class-weight prior removed.  Inputs for all rows are built
-    once (one set of lookups) and split by fold."""
-    train = df.filter(F.col(fold_col) != fold)
-    fit = fit_inputs(train, numeric, categorical, label)
-    cfg = model_config(fit, seed, lr=lr)
-    frame = training_frame(df, fit, label, weights, extra=[fold_col]).cache()
-    data = frame.filter(F.col(fold_col) != fold)
-    sink = MetricTable(df.sparkSession, f"{out_dir}/metrics")
-    n = data.count()
-    st = training.train(data, cfg, epochs=epochs, shards=shard_count(df.sparkSession, n), checkpoint_dir=f"{out_dir}/checkpoints/fold={fold}", inputs=fit,
-                        metric_sink=sink, run_id=run_id, fold=fold, seed=seed, rows=n)
-    shift = math.log(weights[1] / weights[0])
-    scored = score_rows(frame.filter(F.col(fold_col) == fold), st.params, cfg, keep=["row_id", "label"], shift=shift)
-    result = evaluate_fold(scored)
-    frame.unpersist()
-    return result, st
-
-
-def warm_start(cfg: net.ModelConfig, fit, stored: DataFrame) -> training.TrainState:
-    """Initial state with table rows taken from stored per-token weights and embeddings.
-
-    At most one stored token per table row reaches the driver.
+    All folds are trained side by side.  Inputs, vocabulary and the number of
+    epochs come from the training rows of each fold alone.  Returns ``fold``,
+    ``train_rows``, ``test_rows``, ``log_loss`` and ``auc_interpolated``; folds
+    without rows on one side are left out.
     """
-    params = net.init_params(cfg)
-    row = F.coalesce(*[F.when(F.col("field") == c, table_row(fit, c, F.col("token"))) for c in fit.categorical])
-    tokens = stored.filter(F.col("token").isNotNull()).withColumn("row", row).filter(F.col("row").isNotNull())
-    for r in tokens.groupBy("row").agg(F.min_by(F.struct("weight", "embedding"), "token").alias("w")).collect():
-        params["lin_cat"][r["row"]] = r["w"]["weight"]
-        if r["w"]["embedding"] is not None and len(r["w"]["embedding"]) == cfg.dim:
-            params["emb_cat"][r["row"]] = np.asarray(r["w"]["embedding"], dtype=float)
-    return training.TrainState(params, net.adam_init(params))
+    spark = df.sparkSession
+    schema = "fold int, train_rows bigint, test_rows bigint, log_loss double, auc_interpolated double"
+    df = df.withColumn("_key", F.xxhash64("row_id"))
+    sizes = {r["fold"]: r["count"] for r in df.groupBy("fold").count().collect()}
+    total = sum(sizes.values())
+    folds = [f for f, n in sorted(sizes.items()) if n < total]
+    if not folds:
+        return spark.createDataFrame([], schema)
+    others = df.withColumn("model", F.explode(F.filter(F.array(*map(F.lit, folds)), lambda m: m != F.col("fold"))))
+    state = start_model(others, numeric, categorical, out_dir, seed)
+    state = training.train(training_frame(others, state.inputs, label, weights), state, out_dir, epochs=epochs, run_id=run_id, seed=seed)
+    held = df.withColumns({"model": F.col("fold"), "label": F.col(label)})
+    found = evaluate_models(score_impressions(held, state, ["row_id", "label"], weights=weights))
+    return spark.createDataFrame([(f, total - sizes[f], *(found[f] if f not in state.diverged else (sizes[f], None, None))) for f in folds], schema)
+
+
+def warm_start(spark: SparkSession, state: training.TrainState, stored: DataFrame, folder: str) -> training.TrainState:
+    """Take the weights and embeddings of stored tokens where the vocabulary holds them."""
+    known = stored.filter(F.col("token").isNotNull()).select(
+        token_key(F.col("field"), F.col("token")).alias("token"), F.col("weight").alias("_weight"),
+        F.when(F.size("embedding") == state.cfg.dim, F.col("embedding").cast("array<double>")).alias("_embedding"))
+    path = qualified_path(spark, f"{folder}/tokens/stored-{uuid.uuid4().hex[:8]}")
+    (state.token_table(spark).join(known, "token", "left")
+     .select("model", "token", "n", F.coalesce("_weight", "weight").alias("weight"), F.coalesce("_embedding", "embedding").alias("embedding"))
+     .write.parquet(path))
+    return replace(state, tokens=path)
 
 
 def train_or_resume(spark: SparkSession, data_dir: str, out_dir: str, *, run_id: str, epochs: int, seed: int,
-                    start=None, max_rounds: int | None = None, rows_per_task: int = 8192) -> DataFrame:
+                    start=None, stop_after: int | None = None) -> DataFrame:
     """Train on labelled impressions from the last checkpoint in ``out_dir``, or from the beginning.
 
-    ``start(cfg, inputs)`` gives the first state of a new run.  Returns the
-    logged curve, in which each step appears once.
+    ``start(state)`` changes the first state of a new run.  Returns the logged
+    curve, in which each step appears once.
     """
     df = labelled(impressions(spark, data_dir, ["row_id", "part_id", LABEL, *NUMERIC, *CATEGORICAL]))
-    checkpoints = f"{out_dir}/checkpoints"
-    saved = training.latest_checkpoint(qualified_path(spark, checkpoints))
-    if saved:
-        state, cfg, fit = saved
-    else:
-        fit = fit_inputs(df, NUMERIC, CATEGORICAL, LABEL)
-        cfg = model_config(fit, seed)
-        state = start(cfg, fit) if start else None
-    data = training_frame(df, fit, LABEL, CLASS_WEIGHTS)
-    n = df.count()
-    sink = MetricTable(spark, f"{out_dir}/metrics")
-    training.train(data, cfg, epochs=epochs, shards=shard_count(spark, n), checkpoint_dir=checkpoints, metric_sink=sink,
-                   run_id=run_id, seed=seed, state=state, rows=n, inputs=fit, max_rounds=max_rounds, rows_per_task=rows_per_task)
-    return sink.read()
-
-
-def run_train_interaction_model(spark: SparkSession, data_dir: str, epochs: int = 2, seed: int = 1024,
+    df = df.withColumns({"model": F.lit(0), "_key": F.xxhash64("row_id")})
+    state = training.latest_checkpoint(qualified_path(spark, f"{out_dir}/checkpoints"))
+    if state is None:
+        state = start_model(df, NUMERIC, CATEGORICAL, out_dir, seed)
+        state = start(state) if start else state
+    if not state.done:
+        state = training.train(training_frame(df, state.inputs, LABEL, CLASS_WEIGHTS), state, out_dir, epochs=epochs, run_id=run_id,
+                               seed=seed, stop_after=stop_after)
+    return state.curve(spark)
+
+
+def run_train_interaction_model(spark: SparkSession, data_dir: str, epochs: int = 12, seed: int = 1024,
                                 out_dir: str | None = None) -> DataFrame:
     """Class-weighted training on labelled impressions; returns the per-step loss and AUC log.
 
@@ -254,59 +240,47 @@ def run_train_interaction_model(spark: SparkSession, data_dir: str, epochs: int
     return train_or_resume(spark, data_dir, out_dir or work_path(spark, "train"), run_id="train", epochs=epochs, seed=seed)
 
 
-def run_resume_training_from_checkpoint(spark: SparkSession, data_dir: str, epochs: int = 2, stop_after: int = 1,
+def run_resume_training_from_checkpoint(spark: SparkSession, data_dir: str, epochs: int = 3, stop_after: int = 1,
                                         seed: int = 1024, out_dir: str | None = None) -> DataFrame:
     """Finish a stopped run from its last checkpoint; the curve has each step once.
 
     If ``out_dir`` holds no checkpoint yet, a run that starts from stored weights
-    is first trained for ``stop_after`` rounds and stopped.
+    is first trained for ``stop_after`` epochs and stopped.
     """
     out_dir = out_dir or work_path(spark, "resume")
-    args = dict(run_id="resume", epochs=epochs, seed=seed, rows_per_task=1024)
+    args = dict(run_id="resume", epochs=epochs, seed=seed)
     if training.latest_checkpoint(qualified_path(spark, f"{out_dir}/checkpoints")) is None:
         stored = read_table(spark, data_dir, "model_weights").filter(F.col("model_id") == "model-a")
-        train_or_resume(spark, data_dir, out_dir, start=lambda cfg, fit: warm_start(cfg, fit, stored), max_rounds=stop_after, **args)
+        train_or_resume(spark, data_dir, out_dir, start=lambda state: warm_start(spark, state, stored, out_dir),
+                        stop_after=stop_after, **args)
     return train_or_resume(spark, data_dir, out_dir, **args)
 
 
-def evaluate_fold(scored: DataFrame, eps: float = 1e-7, thresholds: int = 200):
-    """Rows, mean log loss and interpolated binned AUC of scored rows, from one
-    aggregation into per-threshold-bin class counts (at most ``thresholds + 1`` rows)."""
-    from ..functions.expressions import log_loss_term
-    from ..operators.metrics import thresholds_below
-
+def evaluate_models(scored: DataFrame, eps: float = 1e-7, thresholds: int = 200) -> dict[int, tuple]:
+    """Rows, mean log loss and interpolated binned AUC of each ``model``, from class counts
+    per threshold bin (at most ``thresholds + 1`` rows for a model)."""
     y = F.col("label").cast("double")
-    bins = scored.groupBy(thresholds_below(F.col("p"), thresholds).alias("k")).agg(
+    bins = scored.groupBy("model", metrics.thresholds_below(F.col("p"), thresholds).alias("k")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"),
         F.sum(log_loss_term(y, F.col("p"), eps)).alias("loss")).collect()
-    pos, neg = np.zeros(thresholds + 1), np.zeros(thresholds + 1)
-    for r in bins:
-        pos[r["k"]], neg[r["k"]] = r["pos"], r["neg"]
-    rows = int(pos.sum() + neg.sum())
-    loss = sum(r["loss"] for r in bins) / rows if rows else None
-    auc = training.auc_from_bins(pos, neg)[1]
-    return rows, loss, (None if auc != auc else auc)
-
-
-def run_kfold_train_validate(spark: SparkSession, data_dir: str, k: int = 10, epochs: int = 3, seed: int = 1024,
-                             out_dir: str | None = None, lr: float = 0.001) -> DataFrame:
+    found = {}
+    for m in {r["model"] for r in bins}:
+        pos, neg, loss = np.zeros(thresholds + 1), np.zeros(thresholds + 1), 0.0
+        for r in bins:
+            if r["model"] == m:
+                pos[r["k"]], neg[r["k"]], loss = r["pos"], r["neg"], loss + r["loss"]
+        rows, auc = int(pos.sum() + neg.sum()), training.auc_from_bins(pos, neg)[1]
+        found[m] = (rows, loss / rows, None if math.isnan(auc) else auc)
+    return found
+
+
+def run_kfold_train_validate(spark: SparkSession, data_dir: str, k: int = 10, epochs: int = 12, seed: int = 1024,
+                             out_dir: str | None = None) -> DataFrame:
     """A fresh model per shard fold, fitted with its own statistics and vocabulary;
     held-out log loss and 200-threshold interpolated AUC per fold."""
-    out_dir = out_dir or work_path(spark, "kfold")
     df = labelled(impressions(spark, data_dir, ["row_id", "part_id", LABEL, *NUMERIC, *CATEGORICAL]))
-    df = sampling.with_part_folds(df, "part_id", k).cache()
-    sizes = {r["fold"]: r["n"] for r in df.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-    results = []
-    for fold in sorted(sizes):
-        if sizes[fold] == 0 or total - sizes[fold] == 0:
-            continue
-        (rows, ll, auc), _ = fit_and_score(df, fold, NUMERIC, CATEGORICAL, LABEL, CLASS_WEIGHTS,
-                                           run_id="kfold", out_dir=out_dir, epochs=epochs, seed=seed, lr=lr)
-        results.append((fold, total - sizes[fold], rows, ll, auc))
-    df.unpersist()
-    return spark.createDataFrame(results, "fold int, train_rows bigint, test_rows bigint, log_loss double, "
-                                          "auc_interpolated double")
+    return cross_validate(sampling.with_part_folds(df, "part_id", k), NUMERIC, CATEGORICAL, LABEL, CLASS_WEIGHTS, run_id="kfold",
+                          out_dir=out_dir or work_path(spark, "kfold"), epochs=epochs, seed=seed)
 
 
 def placement_frame(spark: SparkSession, data_dir: str):
@@ -332,23 +306,13 @@ def placement_frame(spark: SparkSession, data_dir: str):
     return df, numeric + spread, categorical
 
 
-def run_kfold_train_placements(spark: SparkSession, data_dir: str, k: int = 10, epochs: int = 2, seed: int = 1024,
+def run_kfold_train_placements(spark: SparkSession, data_dir: str, k: int = 10, epochs: int = 12, seed: int = 1024,
                                out_dir: str | None = None) -> DataFrame:
     """Interaction model on the placement dataset, folds by serving day, weights 0.05 / 0.95."""
-    out_dir = out_dir or work_path(spark, "kfold-placements")
     df, numeric, categorical = placement_frame(spark, data_dir)
-    df = sampling.with_part_folds(df, "day", k).cache()
-    sizes = {r["fold"]: r["n"] for r in df.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-    results = []
-    for fold in sorted(sizes):
-        if sizes[fold] == 0 or total - sizes[fold] == 0:
-            continue
-        (rows, ll, auc), _ = fit_and_score(df, fold, numeric, categorical, PLACEMENT_LABEL, {0: 0.05, 1: 0.95},
-                                           run_id="placements", out_dir=out_dir, epochs=epochs, seed=seed)
-        results.append((fold, rows, ll, auc))
-    df.unpersist()
-    return spark.createDataFrame(results, "fold int, test_rows bigint, log_loss double, auc_interpolated double")
+    found = cross_validate(sampling.with_part_folds(df, "day", k), numeric, categorical, PLACEMENT_LABEL, {0: 0.05, 1: 0.95},
+                           run_id="placements", out_dir=out_dir or work_path(spark, "kfold-placements"), epochs=epochs, seed=seed)
+    return found.drop("train_rows")
 
 
 # ----------------------------------------------------------------------------

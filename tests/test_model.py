@@ -1,14 +1,11 @@
 """The interaction model: gradients, a planted interaction, resumable training."""
 
-import os
-import tempfile
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clickflow.model import network as net
-from clickflow.model import training
+from clickflow.model import inputs, scoring, token_table, training
 
 
 @pytest.mark.parametrize("variant", ["normalized", "plain"])
@@ -75,17 +72,58 @@ def test_learns_planted_interaction():
     assert auc > 0.65
 
 
-def test_resume_continues_exactly(spark):
+def small_training_set(spark, n=600, models=(0,)):
+    # Made-up rows: the click depends on the token of the first field.
     rng = np.random.default_rng(4)
-    rows = [(int(i), [float(v) for v in rng.normal(size=2)], [int(rng.integers(0, 3)), 3 + int(rng.integers(0, 2))],
-             int(rng.integers(0, 2)), 1.0, int(rng.integers(0, 2**62))) for i in range(600)]
-    data = spark.createDataFrame(rows, "row_id long, xnum array<double>, xcat array<int>, label int, weight double, _key long")
-    cfg = net.ModelConfig(n_num=2, n_cat=2, cat_rows=5, dim=2, cin=(2,), dnn=(3,), batch_size=64)
-    straight = training.train(data, cfg, epochs=2, rows_per_task=200, shards=2)
-    ckpt = os.path.join(tempfile.mkdtemp(prefix="resume-"), "ckpt")
-    training.train(data, cfg, epochs=2, rows_per_task=200, shards=2, checkpoint_dir=ckpt, max_rounds=3)
-    state, _, _ = training.latest_checkpoint(ckpt)
-    resumed = training.train(data, cfg, epochs=2, rows_per_task=200, shards=2, checkpoint_dir=ckpt, state=state)
-    assert resumed.step == straight.step
-    for k in straight.params:
-        np.testing.assert_allclose(resumed.params[k], straight.params[k], rtol=1e-10, atol=1e-12)
+    rows = [(m, i, float(rng.normal()), f"t{rng.integers(0, 3)}", f"u{rng.integers(0, 40)}") for m in models for i in range(n)]
+    df = spark.createDataFrame(rows, "model int, row_id long, i1 double, c1 string, c2 string")
+    return df.withColumns({"label": (F.pmod(F.hash("row_id"), F.lit(10)) < F.when(F.col("c1") == "t1", 7).otherwise(2)).cast("int"),
+                           "weight": F.lit(1.0), "_key": F.xxhash64("row_id")})
+
+
+def fresh_state(df, folder, **config):
+    fits = inputs.fit_inputs(df, ["i1"], ["c1", "c2"])
+    cfg = net.ModelConfig(n_num=1, n_cat=2, cat_rows=0, dim=2, cin=(2,), dnn=(3,), batch_size=64, **config)
+    return training.initial_state(df, cfg, fits, folder, seed=1), inputs.apply_inputs(df, fits, ["label", "weight", "_key"])
+
+
+@pytest.mark.parametrize("shard_rows", [50_000, 200])
+def test_resume_continues_exactly(spark, monkeypatch, tmp_path, shard_rows):
+    monkeypatch.setattr(training, "SHARD_ROWS", shard_rows)
+    df = small_training_set(spark)
+    state, rows = fresh_state(df, str(tmp_path / "straight"))
+    straight = training.train(rows, state, str(tmp_path / "straight"), epochs=3)
+    state, rows = fresh_state(df, str(tmp_path / "stopped"))
+    training.train(rows, state, str(tmp_path / "stopped"), epochs=3, stop_after=2)
+    state = training.latest_checkpoint(str(tmp_path / "stopped" / "checkpoints"))
+    assert state.epoch == 2 and not state.done
+    resumed = training.train(rows, state, str(tmp_path / "stopped"), epochs=3)
+    assert resumed.steps == straight.steps and resumed.done
+    np.testing.assert_allclose(resumed.dense[0], straight.dense[0], rtol=1e-9, atol=1e-12)
+    tables = [{r.token: (r.n, r.weight, *r.embedding) for r in s.token_table(spark).collect()} for s in (resumed, straight)]
+    assert tables[0].keys() == tables[1].keys() and len(tables[0]) == 43
+    assert all(tables[0][t] == pytest.approx(tables[1][t]) for t in tables[0])
+
+
+def test_models_side_by_side_equal_models_alone(spark, tmp_path):
+    both = small_training_set(spark, 300, (0, 5))
+    state, rows = fresh_state(both, str(tmp_path / "both"), lr=0.01)
+    together = training.train(rows, state, str(tmp_path / "both"), epochs=4)
+    alone = both.where("model = 5")
+    state, rows = fresh_state(alone, str(tmp_path / "alone"), lr=0.01)
+    single = training.train(rows, state, str(tmp_path / "alone"), epochs=4)
+    np.testing.assert_allclose(together.dense[5], single.dense[5], rtol=1e-9, atol=1e-12)
+
+
+def test_every_token_has_weights_and_unknown_ones_count_nothing(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_table, "PRIOR", 1.0)
+    df = small_training_set(spark, 3_000)
+    state, rows = fresh_state(df, str(tmp_path), lr=0.01)
+    state = training.train(rows, state, str(tmp_path), epochs=4)
+    weights = [r.weight for r in state.token_table(spark).collect()]
+    assert len(set(weights)) == len(weights) == 43
+    fresh = spark.createDataFrame([(0, i, 0.0, a, b) for i, (a, b) in enumerate([("t1", "u1"), ("t2", "u1"), ("x", "u1"), ("y", "u1")])],
+                                  "model int, row_id long, i1 double, c1 string, c2 string")
+    found = scoring.score_rows(inputs.apply_inputs(fresh, state.inputs, ["row_id"]), state.dense, state.token_table(spark), state.cfg, ["row_id"])
+    p = {r.row_id: r.p for r in found.collect()}
+    assert p[0] > p[1] + 0.1 and p[2] == p[3]

@@ -52,18 +52,27 @@ def test_a_reloaded_model_scores_alike_and_near_the_click_rate(spark, sf001, tmp
     assert first == again and all(math.isfinite(p) for p, _ in first.values())
     labelled = spark.read.parquet(f"{sf001}/impression_log.parquet").where("label in (0, 1)").select("row_id", "label").collect()
     assert abs(sum(first[r.row_id][0] for r in labelled) - sum(r.label for r in labelled)) < 0.05 * len(labelled)
-    steps = training.latest_checkpoint(f"{folder}/checkpoints")[0].step
+    steps = training.latest_checkpoint(f"{folder}/checkpoints").steps
     models.run_train_interaction_model(spark, sf001, out_dir=folder)  # finished: nothing is repeated
-    assert training.latest_checkpoint(f"{folder}/checkpoints")[0].step == steps
+    assert training.latest_checkpoint(f"{folder}/checkpoints").steps == steps
 
 
 def test_training_resumes_from_its_own_checkpoint(spark, sf0001, tmp_path):
     folder = str(tmp_path / "run")
-    models.train_or_resume(spark, sf0001, folder, run_id="resume", epochs=2, seed=1, max_rounds=1, rows_per_task=256)
-    stopped = training.latest_checkpoint(f"{folder}/checkpoints")[0]
+    models.train_or_resume(spark, sf0001, folder, run_id="resume", epochs=3, seed=1, stop_after=1)
+    stopped = training.latest_checkpoint(f"{folder}/checkpoints")
     curve = models.run_resume_training_from_checkpoint(spark, sf0001, seed=1, out_dir=folder)
     steps = [r.step for r in curve.orderBy("step").collect()]
-    assert steps == list(range(1, len(steps) + 1)) and len(steps) > stopped.step
+    assert steps == list(range(1, len(steps) + 1)) and len(steps) > stopped.steps
+
+
+def test_click_model_beats_the_click_rate_on_every_fold(spark, sf001, tmp_path):
+    from clickflow.plans.evaluation import run_cross_validate_base_rate
+
+    base = {r.fold: r.log_loss for r in run_cross_validate_base_rate(spark, sf001).collect()}
+    rows = models.run_kfold_train_validate(spark, sf001, out_dir=str(tmp_path)).collect()
+    assert {r.fold for r in rows} == set(base) and all(r.log_loss < base[r.fold] for r in rows)
+    assert sum(r.auc_interpolated for r in rows) > 0.55 * len(rows)
 
 
 def test_baselines_beat_the_base_rate_on_most_folds(spark, sf001):
