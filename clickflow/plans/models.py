@@ -212,23 +212,26 @@ def warm_start(spark: SparkSession, state: training.TrainState, stored: DataFram
     return replace(state, tokens=path)
 
 
-def train_or_resume(spark: SparkSession, data_dir: str, out_dir: str, *, run_id: str, epochs: int, seed: int,
-                    start=None, stop_after: int | None = None) -> DataFrame:
-    """Train on labelled impressions from the last checkpoint in ``out_dir``, or from the beginning.
+def fit_or_resume(df: DataFrame, out_dir: str, *, run_id: str, epochs: int, seed: int = 1024, start=None, stop_after: int | None = None,
+                  weights: dict = CLASS_WEIGHTS, **config) -> training.TrainState:
+    """One model fitted on rows with a label and the log's features, from the last checkpoint in ``out_dir`` or from the beginning.
 
-    ``start(state)`` changes the first state of a new run.  Returns the logged
-    curve, in which each step appears once.
+    ``start(rows)`` gives the first state of a new run.
     """
-    df = labelled(impressions(spark, data_dir, ["row_id", "part_id", LABEL, *NUMERIC, *CATEGORICAL]))
     df = df.withColumns({"model": F.lit(0), "_key": F.xxhash64("row_id")})
-    state = training.latest_checkpoint(qualified_path(spark, f"{out_dir}/checkpoints"))
+    state = training.latest_checkpoint(qualified_path(df.sparkSession, f"{out_dir}/checkpoints"))
     if state is None:
-        state = start_model(df, NUMERIC, CATEGORICAL, out_dir, seed)
-        state = start(state) if start else state
-    if not state.done:
-        state = training.train(training_frame(df, state.inputs, LABEL, CLASS_WEIGHTS), state, out_dir, epochs=epochs, run_id=run_id,
-                               seed=seed, stop_after=stop_after)
-    return state.curve(spark)
+        state = start(df) if start else start_model(df, NUMERIC, CATEGORICAL, out_dir, seed, **config)
+    if state.done:
+        return state
+    return training.train(training_frame(df, state.inputs, LABEL, weights), state, out_dir, epochs=epochs, run_id=run_id, seed=seed,
+                          stop_after=stop_after)
+
+
+def train_or_resume(spark: SparkSession, data_dir: str, out_dir: str, **args) -> DataFrame:
+    """``fit_or_resume`` on the labelled impressions; returns the logged curve, in which each step appears once."""
+    df = labelled(impressions(spark, data_dir, ["row_id", "part_id", LABEL, *NUMERIC, *CATEGORICAL]))
+    return fit_or_resume(df, out_dir, **args).curve(spark)
 
 
 def run_train_interaction_model(spark: SparkSession, data_dir: str, epochs: int = 12, seed: int = 1024,
@@ -251,8 +254,8 @@ def run_resume_training_from_checkpoint(spark: SparkSession, data_dir: str, epoc
     args = dict(run_id="resume", epochs=epochs, seed=seed)
     if training.latest_checkpoint(qualified_path(spark, f"{out_dir}/checkpoints")) is None:
         stored = read_table(spark, data_dir, "model_weights").filter(F.col("model_id") == "model-a")
-        train_or_resume(spark, data_dir, out_dir, start=lambda state: warm_start(spark, state, stored, out_dir),
-                        stop_after=stop_after, **args)
+        start = lambda rows: warm_start(spark, start_model(rows, NUMERIC, CATEGORICAL, out_dir, seed), stored, out_dir)
+        train_or_resume(spark, data_dir, out_dir, start=start, stop_after=stop_after, **args)
     return train_or_resume(spark, data_dir, out_dir, **args)
 
 

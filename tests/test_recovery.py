@@ -69,7 +69,7 @@ def test_training_resumes_from_its_own_checkpoint(spark, sf0001, tmp_path):
 def test_click_model_beats_the_click_rate_on_every_fold(spark, sf001, tmp_path):
     from clickflow.plans.evaluation import run_cross_validate_base_rate
 
-    base = {r.fold: r.log_loss for r in run_cross_validate_base_rate(spark, sf001).collect()}
+    base = {r.fold: r.log_loss for r in run_cross_validate_base_rate(spark, sf001).where("fold is not null").collect()}
     rows = models.run_kfold_train_validate(spark, sf001, out_dir=str(tmp_path)).collect()
     assert {r.fold for r in rows} == set(base) and all(r.log_loss < base[r.fold] for r in rows)
     assert sum(r.auc_interpolated for r in rows) > 0.55 * len(rows)
