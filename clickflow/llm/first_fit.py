@@ -10,12 +10,15 @@ two, which need no padding.
 
 from __future__ import annotations
 
+import json
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,31 +26,55 @@ from .frames import stage
 
 GROUP_TOKENS = 4_000_000  # tokens a group should have
 REMEMBERED = 500_000  # words whose ids a task keeps; beyond that it starts over
+_LATIN = regex.compile("[!-~¡-įı-ſ]*")  # visible characters that have one lower-case form and never combine
+
+
+def word_ranks(model: dict, end: bytes) -> dict[bytes, int]:
+    """Byte strings and ids of a tokenizer model that marks the ends of words; ``end`` stands for the mark."""
+    # Such models write visible Latin-1 characters as they are and the other bytes as characters from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in visible)}
+    mark = model["end_of_word_suffix"]
+    plain = {word: i for word, i in model["vocab"].items() if not word.startswith("<|")}
+    return {bytes(byte_of[c] for c in word.removesuffix(mark)) + end * word.endswith(mark): i for word, i in plain.items()}
 
 
 class _Encoder(dict):
-    """Token ids, as little-endian 32-bit integers, by part of a text between white space."""
+    """Token ids, as little-endian 32-bit integers, by part of a text between white space.
+
+    Words of plain Latin characters run through a faster encoder with the same
+    merges, in which a zero byte ends each word.  Everything else goes through the
+    tokenizer.
+    """
 
     def __init__(self, tokenizer_json: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        content = json.loads(tokenizer_json)
+        self.words = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.merges = Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=word_ranks(content["model"], b"\0"), special_tokens={})
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if _LATIN.fullmatch(part):
+            ids = self.merges.encode_ordinary("".join([word + "\0" for word in self.words.findall(part.lower())]))
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        found = array("I", ids).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         if len(part) <= 64:
-            self[part] = ids
-        return ids
+            self[part] = found
+        return found
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if any(s in text for s in self.special):
-            return self.__missing__(text)
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
