@@ -32,7 +32,8 @@ def record_table(df: DataFrame, key: str, url: str, payload: str) -> DataFrame:
 
     Of records with equal payloads of SAME_FROM bytes or more, the one of
     smallest key holds the payload and the others refer to it.  A null payload
-    counts as empty.
+    counts as empty.  Rows that repeat a key are records of their own, each with
+    its own payload.
     """
     rows = (df.where(F.col(key).isNotNull())
             .select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"),
@@ -40,8 +41,8 @@ def record_table(df: DataFrame, key: str, url: str, payload: str) -> DataFrame:
             .withColumns({"n_bytes": F.octet_length("payload").cast("long"), "digest": F.sha2("payload", 256)}))
     marks = stage(rows.where(F.col("n_bytes") >= SAME_FROM).select("key", "digest"), "payload-digests")
     first = marks.groupBy("digest").agg(F.min("key").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = marks.join(first, "digest").where("key > refers_to").select("key", "refers_to").distinct()
-    return rows.join(revisits, "key", "left")
+    revisits = marks.join(first, "digest").where("key > refers_to").select("key", "digest", "refers_to").distinct()
+    return rows.join(revisits, ["key", "digest"], "left").select(*rows.columns, "refers_to")
 
 
 def _chunks(payload: Column) -> Column:

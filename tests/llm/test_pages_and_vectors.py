@@ -106,6 +106,15 @@ def test_forest_finds_nearest_vectors(spark, monkeypatch):
     assert hash_forest.nearest_neighbours(df.where("false"), df.where("false"), "vec_id", "embedding").count() == 0
 
 
+def test_archives_keep_payloads_of_repeated_keys(spark, tmp_path):
+    same, other = "s" * 200, "o" * 300
+    df = spark.createDataFrame([(3, "u", same), (7, "u", same), (7, "u", other), (7, "u", other), (8, "u", other)], "page_id long, url string, html string")
+    archives = warc.write_archives(warc.record_table(df, "page_id", "url", "html"), str(tmp_path / "archives"))
+    found = sorted((r.key, r.n_bytes, r.refers_to or 0, len(r.data)) for r in warc.read_archives(archives).collect())
+    assert found == [(3, 200, 0, 200), (7, 200, 3, 0), (7, 300, 0, 300), (7, 300, 0, 300), (8, 300, 7, 0)]
+    assert warc.read_archives(warc.write_archives(warc.record_table(df.where("false"), "page_id", "url", "html"), str(tmp_path / "none"))).count() == 0
+
+
 @pytest.mark.parametrize("hot", [4_096, 25])
 def test_near_vectors_and_their_groups(spark, monkeypatch, hot):
     monkeypatch.setattr(embedding_dedup, "HOT_BUCKET", hot)
