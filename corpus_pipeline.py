@@ -25,17 +25,31 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: st
     return known.withColumn("lang", F.coalesce("lang", "_found.language")).select(documents.columns)
 
 
+def numbered(documents: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``_document``.
+
+    It is the id if ids are unique.  Where any is null or repeated, all rows get a
+    new number, written once so that it stays the same.
+    """
+    if documents.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return documents.withColumn("_document", F.col("doc_id").cast("long"))
+    return stage(documents.withColumn("_document", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates; documents without an id go."""
-    groups = simhash.simhash_components(documents, "doc_id", "text", words=4, max_bits=4)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    """Keep one document of each group of near duplicates, that of smallest id; null ids come last."""
+    rows = numbered(documents)
+    groups = simhash.simhash_components(rows, "_document", "text", words=4, max_bits=4).select("_document", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_document")
+    kept = rows.select("_document", "doc_id").join(groups, "_document").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(kept.select("first._document"), "_document", "left_semi").select(documents.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur earlier out of the texts; every document stays."""
-    rest = suffix_dedup.remove_repeats(documents, "doc_id", "text").select("doc_id", F.col("kept_text").alias("text"))
-    return (documents.drop("text").join(rest, "doc_id")
+    """Cut passages that occur in an earlier document out of the texts; every document stays."""
+    rows = numbered(documents)
+    rest = suffix_dedup.remove_repeats(rows, "_document", "text").select("_document", F.col("kept_text").alias("text"))
+    return (rows.drop("text").join(rest, "_document")
             .withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(documents.columns))
 
 
