@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..runtime import cut_lineage
+
 
 def long_format(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), name: str = "column",
                 value: str = "value", cast: str | None = None) -> DataFrame:
@@ -79,6 +81,35 @@ def summarize_counts(vc: DataFrame, keys: Sequence[str], value: str = "value", n
             .drop("_mode", "_m2", "_m3"))
 
 
+def continuous_stats(df: DataFrame, cols: Sequence[str], name: str = "column", margin: float = 0.0025) -> DataFrame:
+    """Statistics of numeric ``cols`` whose values hardly repeat, NaN counting as missing.
+
+    Returns ``rows``, ``nulls``, ``nans``, ``count``, ``min``, ``max``, ``mean``,
+    ``stddev`` (sample) and the exact ``median``: the smallest value whose running
+    count reaches half the count.  A first pass sketches a narrow range around the
+    median; a second one counts what lies below and ranks only values inside.  The
+    sketch errs by at most a ten-thousandth of the rows, far less than ``margin``.
+    """
+    v = F.col("value")
+    ok = F.when(present(v, True), v)
+    near = F.percentile_approx(ok, [0.5 - margin, 0.5 + margin], 10_000)
+    rows = long_format(df, cols, name=name, cast="double")
+    stats = rows.groupBy(name).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(v.isNull()).alias("nulls"),
+        F.count_if(v.isNotNull() & F.isnan(v)).alias("nans"), F.count(ok).alias("count"), F.min(ok).alias("min"),
+        F.max(ok).alias("max"), F.avg(ok).alias("mean"), F.stddev_samp(ok).alias("stddev"), near.alias("_near"))
+    stats = cut_lineage(stats)  # one row for each column, read three times
+    bounds = stats.select(name, F.col("_near")[0].alias("_low"), F.col("_near")[1].alias("_high"), "count")
+    # All values below the range share the NULL group, which sorts first.
+    upper = (rows.join(F.broadcast(bounds), name).filter(present(v, True) & (v <= F.col("_high")))
+             .groupBy(name, "count", F.when(v >= F.col("_low"), v).alias("value")).agg(F.count(F.lit(1)).alias("n")))
+    running = F.sum("n").over(Window.partitionBy(name).orderBy(F.col("value").asc_nulls_first())
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    median = (upper.withColumn("_run", running).filter(F.col("_run") * 2 >= F.col("count"))
+              .groupBy(name).agg(F.min("value").alias("median")))
+    return stats.drop("_near").join(F.broadcast(median), name, "left")
+
+
 def quantile_name(q: float) -> str:
     return "q" + f"{q * 100:g}".replace(".", "_")
 

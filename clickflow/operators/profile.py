@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.expressions import is_missing, truncated_pct
+from ..runtime import cut_lineage
 from .counts import summarize_counts, token_counts, value_counts
 
 
@@ -305,3 +306,45 @@ def merge_moments(moments: DataFrame) -> DataFrame:
                       (F.col("rows") - F.col("count")).cast("long").alias("nulls"),
                       F.col("count").cast("long").alias("count"), "min", "max", "mean",
                       F.when(F.col("count") >= 2, F.sqrt(F.col("_m2") / (F.col("count") - 1))).alias("stddev"))
+
+
+def feature_drift(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], part: str = "part_id") -> DataFrame:
+    """How far each shard's features lie from those of all earlier shards, the lowest shard left out.
+
+    ``distance`` is the largest gap between the cumulative shares of a numeric
+    feature, and half the summed differences of the token shares of a categorical
+    one; NULL if either side has no value.  Everything follows from the
+    counts of distinct values, read once for each kind of feature.
+    """
+    numbers = cut_lineage(value_counts(df, numeric, by=[part], name="feature"))
+    tokens = cut_lineage(token_counts(df, categorical, by=[part], name="feature"))
+
+    def totals(counts: DataFrame, value: str) -> DataFrame:
+        per = counts.groupBy(part, "feature").agg(F.sum("n").alias("_rows"), F.sum(F.when(F.col(value).isNotNull(), F.col("n"))
+                                                                             .otherwise(0)).alias("_new"))
+        before = Window.partitionBy("feature").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+        return per.select("*", F.sum("_rows").over(before).alias("_old_rows"), F.sum("_new").over(before).alias("_old"))
+
+    # One row for each shard and feature.
+    shards = cut_lineage(totals(numbers, "value").unionByName(totals(tokens, "token")).filter(F.col("_old_rows").isNotNull()))
+    sizes = F.broadcast(shards.select(part, "feature", "_new", "_old").filter("_new > 0 AND _old > 0"))
+
+    # Both sides' shares sum to 1, so half of all differences is the sum of those where the new share is larger.
+    earlier = Window.partitionBy("feature", "token").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    seen = tokens.filter(F.col("token").isNotNull()).withColumn("_seen", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    gain = F.greatest(F.col("n") / F.col("_new") - F.col("_seen") / F.col("_old"), F.lit(0.0))
+    by_token = (seen.join(sizes, [part, "feature"]).groupBy(part, "feature")
+                .agg(F.least(F.sum(gain), F.lit(1.0)).alias("distance")))
+
+    # A value count serves its own shard as new and every later shard as old.
+    later = numbers.filter(F.col("value").isNotNull()).withColumnRenamed(part, "_from").join(sizes, "feature").filter(F.col("_from") <= F.col(part))
+    own = F.col("_from") == F.col(part)
+    merged = later.groupBy(part, "feature", "_new", "_old", "value").agg(
+        F.sum(F.when(own, F.col("n")).otherwise(0)).alias("_n"), F.sum(F.when(own, 0).otherwise(F.col("n"))).alias("_m"))
+    upto = Window.partitionBy(part, "feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.abs(F.sum("_n").over(upto) / F.col("_new") - F.sum("_m").over(upto) / F.col("_old"))
+    by_value = merged.select(part, "feature", gap.alias("_gap")).groupBy(part, "feature").agg(F.max("_gap").alias("distance"))
+
+    return shards.join(F.broadcast(by_token.unionByName(by_value)), [part, "feature"], "left").select(
+        part, "feature", (1 - F.col("_new") / F.col("_rows")).alias("null_share"),
+        (1 - F.col("_old") / F.col("_old_rows")).alias("old_null_share"), "distance")

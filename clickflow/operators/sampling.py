@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import keyed_hash, keyed_uniform
-from .ranking import ordered_index, time_bucket
+from ..runtime import work_path
+from .ranking import numbered_table
 
 
 def balance_classes(df: DataFrame, label: str = "label", key: str = "row_id", seed: int = 1024) -> DataFrame:
@@ -50,18 +51,9 @@ def fold_split(df: DataFrame, i: int, fold: str = "fold") -> DataFrame:
     return df.withColumn("side", F.when(F.col(fold) == i, F.lit("test")).otherwise(F.lit("train")))
 
 
-def chronological_positions(df: DataFrame, ts: str = "ts", tie: str = "row_id", name: str = "position",
-                            with_total: str | None = None, part_cols: Sequence[str] = ()) -> DataFrame:
-    """Position from 0 in ``(ts, tie)`` order, computed per hour bucket in parallel."""
-    staged = df.withColumn("_hour", time_bucket(ts))
-    out = ordered_index(staged, list(part_cols), ["_hour"], [F.col(ts).asc(), F.col(tie).asc()],
-                        name=name, with_total=with_total)
-    return out.drop("_hour")
-
-
 def shard_rows(df: DataFrame, rows_per_shard: int, ts: str = "ts", tie: str = "row_id") -> DataFrame:
     """Consecutive shards of ``rows_per_shard`` rows in ``(ts, tie)`` order, from 0."""
-    pos = chronological_positions(df, ts, tie)
+    pos = numbered_table(df, [ts, tie], work_path(df.sparkSession, "ordered-rows"))
     return pos.withColumn("shard", F.floor(F.col("position") / F.lit(rows_per_shard)).cast("int"))
 
 
@@ -70,7 +62,7 @@ def make_batches(df: DataFrame, batch_size: int = 128, epochs: int = 1, drop_rem
     """Repeat then batch: row at position p of n yields ``g = e * n + p`` per epoch e,
     ``batch = g div batch_size`` and ``slot = g mod batch_size``.  With
     ``drop_remainder`` only the last incomplete batch is dropped."""
-    pos = chronological_positions(df, ts, tie, with_total="_n")
+    pos = numbered_table(df, [ts, tie], work_path(df.sparkSession, "ordered-rows"), with_total="_n")
     rep = pos.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     g = F.col("epoch").cast("long") * F.col("_n") + F.col("position")
     out = rep.withColumn("_g", g).withColumn("batch", F.floor(F.col("_g") / F.lit(batch_size)).cast("long")) \
@@ -81,6 +73,51 @@ def make_batches(df: DataFrame, batch_size: int = 128, epochs: int = 1, drop_rem
     return out.drop("_g", "_n", "position")
 
 
+def shuffle_epochs(df: DataFrame, epochs: int, seed: int, path: str, rows_per_bucket: int = 100_000,
+                   max_buckets: int = 10_000) -> DataFrame:
+    """Every row once in each epoch, at a ``position`` drawn anew; epochs follow one another without gaps.
+
+    A row's place follows from a hash of the seed, the epoch, its content and its
+    number among equal rows, so neither the storage order nor the cluster matters.
+    The hash spreads evenly: its value ranges serve as buckets that are sorted in
+    parallel, and only their sizes are summed up in order.  The result comes in
+    position order, partition by partition.  ``path`` takes the counted rows.
+    """
+    spark = df.sparkSession
+    # Equal rows are counted before the shuffle; NULL flags keep (NULL, x) and (x, NULL) apart in the hash.
+    content = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_content", content)
+       .write.parquet(path))
+    stored = spark.read.parquet(path)
+    total = stored.agg(F.coalesce(F.sum("_copies"), F.lit(0))).first()[0]
+    buckets = max(1, min(max_buckets, -(-total // rows_per_bucket)))
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        # Rows with very many copies are cut into runs first, which are then dealt out to all tasks.
+        many = F.col("_copies") > rows_per_bucket
+        runs = (rows.filter(many)
+                .withColumn("_first", F.explode(F.expr(f"sequence(0L, _copies - 1, {rows_per_bucket}L)")))
+                .withColumn("_last", F.least(F.col("_first") + rows_per_bucket, F.col("_copies")) - 1)
+                .repartition("_content", "_first"))
+        few = rows.filter(~many).withColumn("_first", F.lit(0).cast("long")).withColumn("_last", F.col("_copies") - 1)
+        each = (few.unionByName(runs).withColumn("_copy", F.explode(F.sequence("_first", "_last")))
+                .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))))
+        key = F.xxhash64(F.lit(seed).cast("long"), "epoch", "_content", "_copy")
+        share = key.cast("double") / F.lit(2.0 ** 64) + F.lit(0.5)
+        return (each.withColumn("_key", key)
+                .withColumn("_bucket", F.least(F.floor(share * buckets), F.lit(buckets - 1)).cast("int"))
+                .drop("_copies", "_first", "_last"))
+
+    in_order = Window.orderBy("epoch", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = drawn(stored.select("_content", "_copies")).groupBy("epoch", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("epoch", "_bucket", F.coalesce(F.sum("_size").over(in_order), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("epoch", "_bucket").orderBy("_key", "_content", "_copy")
+    placed = drawn(stored).repartitionByRange("epoch", "_bucket").withColumn("_place", F.row_number().over(within) - 1)
+    return (placed.join(F.broadcast(offsets), ["epoch", "_bucket"])
+            .withColumn("position", F.col("_offset") + F.col("_place"))
+            .drop("_bucket", "_key", "_content", "_copy", "_offset", "_place"))
+
+
 def class_weights(df: DataFrame, label: str = "label", weights: dict | None = None, name: str = "weight") -> DataFrame:
     """Per-row loss weight looked up by label; other or NULL labels get NULL."""
     weights = weights or {0: 0.25, 1: 0.75}

@@ -11,7 +11,7 @@ from ..functions.expressions import log_loss_term
 from ..functions.hashing import keyed_hash
 from ..operators import metrics, sampling
 from ..operators.ranking import ordered_index, range_bucket
-from ..runtime import work_path
+from ..runtime import cut_lineage, work_path
 from ..sources.tables import read_table
 from ..spec import LABEL
 from .profiling import impressions, labelled
@@ -117,8 +117,8 @@ def run_export_submission(spark: SparkSession, data_dir: str, run_id: str | None
     chosen = preds.filter(F.col("run_id") == run_id).dropDuplicates(["row_id"]).join(test_ids, "row_id", "left_semi")
     out = chosen.select(F.col("row_id").alias("Id"), F.col("p").alias("Predicted"))
     out_dir = out_dir or work_path(spark, "submission")
-    # A single file needs a single writer; the rows arrive sorted and stream through it.
-    out.orderBy("Id").coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+    # A single file needs a single writer.  The cut keeps the sort in parallel tasks before it.
+    cut_lineage(out.orderBy("Id")).coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
     return spark.read.schema("Id bigint, Predicted double").option("header", True).csv(out_dir)
 
 

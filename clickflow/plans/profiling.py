@@ -100,6 +100,11 @@ def run_merge_shard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.merge_moments(moments)
 
 
+def run_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each day's feature distributions from those of all earlier days."""
+    return prof.feature_drift(impressions(spark, data_dir, ["part_id", *NUMERIC, *CATEGORICAL]), NUMERIC, CATEGORICAL)
+
+
 def run_late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows stored in a shard other than their serving day, per shard."""
     df = impressions(spark, data_dir, ["part_id", "ts"])
@@ -341,3 +346,23 @@ SELECT source_file, path_shard, count(*) AS rows, count(DISTINCT row_id) AS dist
        count(*) FILTER (WHERE part_id <> path_shard) AS shard_mismatch
 FROM f GROUP BY source_file, path_shard
 """
+
+FEATURE_DRIFT_SQL = f"""
+WITH long AS (UNPIVOT (SELECT part_id, {", ".join(f"coalesce(CAST({c} AS VARCHAR), '<null>') AS {c}" for c in [*NUMERIC, *CATEGORICAL])}
+                       FROM impression_log)
+              ON {", ".join([*NUMERIC, *CATEGORICAL])} INTO NAME feature VALUE v),
+counts AS (SELECT part_id, feature, v, count(*) AS n FROM long GROUP BY ALL),
+days AS (SELECT DISTINCT part_id AS day FROM impression_log WHERE part_id > (SELECT min(part_id) FROM impression_log)),
+sides AS (SELECT day, feature, nullif(v, '<null>') AS v, coalesce(sum(n) FILTER (WHERE part_id = day), 0) AS a,
+                 coalesce(sum(n) FILTER (WHERE part_id < day), 0) AS b
+          FROM counts JOIN days ON part_id <= day GROUP BY ALL),
+shares AS (SELECT day, feature, v, a / nullif(sum(a) OVER f, 0) AS a, b / nullif(sum(b) OVER f, 0) AS b
+           FROM sides WHERE v IS NOT NULL WINDOW f AS (PARTITION BY day, feature)),
+gaps AS (SELECT day, feature, a, b, sum(a - b) OVER (PARTITION BY day, feature ORDER BY TRY_CAST(v AS BIGINT)) AS gap
+         FROM shares WHERE feature LIKE 'i%'),
+distances AS (SELECT day, feature, max(abs(gap)) AS distance FROM gaps GROUP BY ALL
+              UNION ALL SELECT day, feature, sum(abs(a - b)) / 2 FROM shares WHERE feature LIKE 'c%' GROUP BY ALL),
+nulls AS (SELECT day, feature, coalesce(sum(a) FILTER (WHERE v IS NULL), 0) / sum(a) AS new_share,
+                 coalesce(sum(b) FILTER (WHERE v IS NULL), 0) / sum(b) AS old_share FROM sides GROUP BY ALL)
+SELECT day, feature, new_share, old_share, distance FROM nulls LEFT JOIN distances USING (day, feature)
+"""

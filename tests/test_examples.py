@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.hashing import keyed_hash
 from clickflow.operators import clean, encode, metrics, profile, sampling
+from clickflow.operators.counts import continuous_stats
 from clickflow.operators.lookup import lookup
-from clickflow.operators.ranking import ordered_index, prefix_bucket
+from clickflow.operators.profile import feature_drift
+from clickflow.operators.ranking import numbered_table, ordered_index, prefix_bucket
 from clickflow.sources import records
 
 
@@ -130,6 +132,48 @@ def test_batches_span_epochs(spark):
     assert {b: [rid for _, rid in sorted(v)] for b, v in batches.items()} == {0: [0, 1, 2, 3], 1: [4, 0, 1, 2]}
 
 
+def test_epochs_are_shuffled_alike_however_rows_are_stored(spark, tmp_path):
+    rows = [(i, i % 2, None if i % 3 else "x", "x" if i % 3 else None) for i in range(300)] + [(7, 1, "hot", None)] * 150
+    df = spark.createDataFrame(rows, "row_id long, label int, a string, b string")
+
+    def order(rows, name, seed=5):
+        found = sampling.shuffle_epochs(rows, 3, seed, str(tmp_path / name), rows_per_bucket=20)
+        return [tuple(r) for r in found.select("position", "epoch", "row_id", "a", "b").collect()]
+
+    first = order(df, "first")
+    assert [p for p, *_ in first] == list(range(3 * 450))  # the partitions come in position order
+    epochs = [[r[2:] for r in first if r[1] == e] for e in range(3)]
+    assert all(r[1] == r[0] // 450 for r in first)
+    assert all(sorted(map(str, e)) == sorted(str((i, a, b)) for i, _, a, b in rows) for e in epochs)
+    assert epochs[0] != epochs[1] != epochs[2]
+    assert order(df.orderBy(F.desc("row_id")).repartition(5), "stored-otherwise") == first
+    assert order(df, "other-seed", seed=6) != first
+    hot = [i for i, r in enumerate(epochs[0]) if r[1] == "hot"]
+    assert 150 < sum(hot) / len(hot) < 300  # copies are placed independently, so their mean lies near the middle
+
+
+def test_numbering_spreads_one_timestamp(spark, tmp_path):
+    df = spark.range(0, 1000, numPartitions=7).select(F.lit(0).alias("ts"), (F.col("id") * 37 % 1000).alias("row_id"))
+    found = numbered_table(df, ["ts", "row_id"], str(tmp_path / "rows"), with_total="n").collect()
+    assert all(r["position"] == r["row_id"] and r["n"] == 1000 for r in found) and len(found) == 1000
+
+
+def test_median_between_repeated_and_missing_values(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(1.0, None, 0.5), (1.0, nan, None), (2.0, None, None), (9.0, nan, None)], "a double, b double, c double")
+    found = {r["column"]: r for r in continuous_stats(df, ["a", "b", "c"]).collect()}
+    assert (found["a"]["median"], found["a"]["count"]) == (1.0, 4)
+    assert (found["b"]["median"], found["b"]["nulls"], found["b"]["nans"], found["b"]["count"]) == (None, 2, 2, 0)
+    assert (found["c"]["median"], found["c"]["stddev"]) == (0.5, None)
+
+
+def test_drift_of_a_token_share(spark):
+    rows = [(0, None, "a"), (0, 1, "b"), (1, 3, "a"), (1, None, "a"), (1, 1, "b"), (1, None, "c"), (2, None, None)]
+    df = spark.createDataFrame(rows, "part_id int, i int, c string")
+    found = {(r["part_id"], r["feature"]): tuple(r)[2:] for r in feature_drift(df, ["i"], ["c"]).collect()}
+    assert found == {(1, "c"): (0.0, 0.0, 0.25), (1, "i"): (0.5, 0.5, 0.5), (2, "c"): (1.0, 0.0, None), (2, "i"): (1.0, 0.5, None)}
+
+
 def test_keyed_hash_value(spark):
     v = spark.range(1).select(keyed_hash(42, F.lit(7)).alias("h")).first()["h"]
     assert v == 1409445407

@@ -23,6 +23,9 @@ CASES = [
     (placements.run_placement_rate_audit, placements.PLACEMENT_RATE_AUDIT_SQL),
     (placements.run_channel_click_rates, placements.CHANNEL_CLICK_RATES_SQL),
     (placements.run_placement_category_rates, placements.PLACEMENT_CATEGORY_RATES_SQL),
+    (placements.run_placement_history_rates, placements.PLACEMENT_HISTORY_RATES_SQL),
+    (placements.run_placement_profile, placements.PLACEMENT_PROFILE_SQL),
+    (profiling.run_feature_drift, profiling.FEATURE_DRIFT_SQL),
 ]
 
 
