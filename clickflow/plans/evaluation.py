@@ -118,7 +118,7 @@ def run_export_submission(spark: SparkSession, data_dir: str, run_id: str | None
     out = chosen.select(F.col("row_id").alias("Id"), F.col("p").alias("Predicted"))
     out_dir = out_dir or work_path(spark, "submission")
     # A single file needs a single writer.  The cut keeps the sort in parallel tasks before it.
-    cut_lineage(out.orderBy("Id")).coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+    cut_lineage(out.orderBy("Id")).coalesce(1).write.option("header", True).csv(out_dir)
     return spark.read.schema("Id bigint, Predicted double").option("header", True).csv(out_dir)
 
 

@@ -19,6 +19,20 @@ def run_parse_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.parse_lines_lenient(read_table(spark, data_dir, FEED))
 
 
+def accept_feed(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Typed records of the well-formed lines; the others go to ``quarantine`` with the reason.
+
+    Files of an unknown kind are rejected whole, their blank lines and headers included.
+    """
+    known = F.col("file_name").startswith("train/") | F.col("file_name").startswith("test/")
+    found = delimited.classify_lines(lines).withColumns({
+        "status": F.when(known, F.col("status")).otherwise("rejected"),
+        "reason": F.when(known, F.col("reason")).otherwise("unknown file kind")})
+    found = cut_lineage(found)
+    found.where("status = 'rejected'").select("file_name", "line_no", "line", "reason").write.parquet(quarantine)
+    return delimited.typed_records(found)
+
+
 def convert_feed(lines: DataFrame, out_dir: str, rows_per_file: int = 200_000) -> dict:
     """Write accepted lines as typed records, rejected lines to a quarantine table
     and per-status counts to a report; return the report as a dict.
@@ -27,12 +41,12 @@ def convert_feed(lines: DataFrame, out_dir: str, rows_per_file: int = 200_000) -
     """
     spark = lines.sparkSession
     classified = cut_lineage(delimited.classify_lines(lines))
-    delimited.typed_records(classified).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file) \
+    delimited.typed_records(classified).write.option("maxRecordsPerFile", rows_per_file) \
         .parquet(f"{out_dir}/records")
     (classified.filter(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
-               .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+               .write.parquet(f"{out_dir}/quarantine"))
     report = classified.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("lines"))
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    report.write.parquet(f"{out_dir}/report")
     return {(r["status"], r["reason"]): r["lines"] for r in spark.read.parquet(f"{out_dir}/report").collect()}
 
 
@@ -117,7 +131,7 @@ def run_conform_placement_records(spark: SparkSession, data_dir: str, out_dir: s
     rows = placements(spark, data_dir)
     (conform_placements(rows.withColumn("_row", F.struct(*rows.columns)), spec).filter(F.col("reject_reason").isNotNull())
               .select("_row.*", "reject_reason")
-              .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+              .write.parquet(f"{out_dir}/quarantine"))
     names = ["row_id"] + [n for n, *_ in spec]
     label_first = ["row_id", PLACEMENT_LABEL] + [n for n in names[1:] if n != PLACEMENT_LABEL]
     return conformed.filter(F.col("reject_reason").isNull()).select(*label_first)

@@ -145,11 +145,11 @@ def run_predict_clicks(spark: SparkSession, data_dir: str, model_dir: str | None
     """Click probability of every impression; the unlabelled day is also written as Id,Predicted."""
     df = impressions(spark, data_dir, ["row_id", "part_id", *NUMERIC, *CATEGORICAL])
     out_dir = out_dir or work_path(spark, "predictions")
-    score_impressions(df, trained_model(spark, data_dir, model_dir), ["row_id", "part_id"]).write.mode("overwrite").parquet(out_dir)
+    score_impressions(df, trained_model(spark, data_dir, model_dir), ["row_id", "part_id"]).write.parquet(out_dir)
     result = spark.read.parquet(out_dir)
     (result.filter(F.col("part_id") == test_part).dropDuplicates(["row_id"])
            .select(F.col("row_id").alias("Id"), F.col("p").alias("Predicted")).orderBy("Id")
-           .write.mode("overwrite").option("header", True).csv(f"{out_dir}-submission"))
+           .write.option("header", True).csv(f"{out_dir}-submission"))
     return result.select("row_id", "part_id", "p")
 
 

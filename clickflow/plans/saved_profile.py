@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from ..operators import encode
 from ..operators import profile as prof
 from ..operators.counts import summarize_counts, token_counts, value_counts
-from ..runtime import cut_lineage, open_store, qualified_path, work_path, write_bytes
-from ..sources import delimited
+from ..runtime import open_store, qualified_path, work_path, write_bytes
 from ..sources.tables import read_table
 from ..spec import CATEGORICAL, LABEL, MISSING_TOKEN, NUMERIC
+from .ingest import accept_feed
 from .profiling import impressions
 
 FORMAT = 1
@@ -133,12 +133,8 @@ def run_prepare_feed_with_saved_profile(spark: SparkSession, data_dir: str, prof
     profile_dir, out_dir = profile_dir or work_path(spark, "profile"), out_dir or work_path(spark, "feed-inputs")
     if load_profile(spark, profile_dir) is None:
         fold_in(impressions(spark, data_dir), profile_dir, "all")
-    lines = delimited.classify_lines(read_table(spark, data_dir, "feed_lines"))
-    known = F.col("file_name").startswith("train/") | F.col("file_name").startswith("test/")
-    lines = cut_lineage(lines.withColumns({"status": F.when(known, F.col("status")).otherwise("rejected"),
-                                           "reason": F.when(known, F.col("reason")).otherwise("unknown file kind")}))
-    lines.where("status = 'rejected'").select("file_name", "line_no", "line", "reason").write.parquet(f"{out_dir}/quarantine")
-    encode_rows(delimited.typed_records(lines), with_lookups(spark, profile_dir), ["file_name", "line_no"]).write.parquet(f"{out_dir}/prepared")
+    records = accept_feed(read_table(spark, data_dir, "feed_lines"), f"{out_dir}/quarantine")
+    encode_rows(records, with_lookups(spark, profile_dir), ["file_name", "line_no"]).write.parquet(f"{out_dir}/prepared")
     return spark.read.parquet(f"{out_dir}/prepared")
 
 

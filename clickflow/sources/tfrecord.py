@@ -13,7 +13,7 @@ repeated ``len`` times.  The ``fields`` option narrows decoding to a subset.
 Usage::
 
     register(spark)
-    df.write.format("records").mode("overwrite").option("partitionBy", "fold").save(path)
+    df.write.format("records").mode("append").option("partitionBy", "fold").save(path)
     spark.read.format("records").option("spec", spec_json(spec)).load(path)
 """
 
@@ -75,10 +75,9 @@ def _kind(arrow_type) -> str:
 
 
 class RecordWriter(DataSourceArrowWriter):
-    def __init__(self, options, schema, overwrite):
+    def __init__(self, options, schema):
         self.path = options["path"].rstrip("/")
         self.part_col = options.get("partitionBy")
-        self.overwrite = overwrite
         self.job = options.get("job_id") or uuid.uuid4().hex
 
     def write(self, iterator):
@@ -122,10 +121,6 @@ class RecordWriter(DataSourceArrowWriter):
 
     def commit(self, messages):
         fs, root = _filesystem(self.path)
-        if self.overwrite:
-            for info in fs.get_file_info(_selector(root)):
-                if info.path.endswith(SUFFIX) and "/_staging/" not in info.path:
-                    fs.delete_file(info.path)
         for m in messages:
             if m is None:
                 continue
@@ -237,7 +232,9 @@ class RecordDataSource(DataSource):
         return RecordReader(self.options, schema)
 
     def writer(self, schema, overwrite):
-        return RecordWriter(self.options, schema, overwrite)
+        if overwrite:
+            raise ValueError("record files are only added, never replaced: use mode append and a new folder")
+        return RecordWriter(self.options, schema)
 
 
 def register(spark: SparkSession) -> None:

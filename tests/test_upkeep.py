@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.plans import calibration, encoding, ingest, model_upkeep, saved_profile
+from clickflow.plans import calibration, encoding, ingest, model_upkeep, raw_feed, saved_profile
 from clickflow.spec import CATEGORICAL, NUMERIC
 from compare import assert_same_rows, duck
 
@@ -119,3 +119,38 @@ def test_tuning_needs_three_labelled_days(spark, three_days, tmp_path):
     found = model_upkeep.run_tune_click_model(spark, three_days[1], settings, out_dir=str(tmp_path / "tuned")).collect()
     assert [(r.setting, r.chosen) for r in found] == [("a", True), ("b", False)]
     assert found[0].valid_log_loss == found[1].valid_log_loss and found[0].test_log_loss and found[1].test_log_loss is None
+
+
+def test_the_field_that_decides_the_label_matters_most(spark, tmp_path):
+    numbers = [F.pmod(F.xxhash64(F.lit(c), "id"), F.lit(5)).cast("int").alias(c) for c in NUMERIC]
+    texts = [F.when(F.lit(c) == "c4", F.lit("same")).otherwise(F.pmod(F.xxhash64(F.lit(c), "id"), F.lit(3)).cast("string")).alias(c)
+             for c in CATEGORICAL]
+    rows = spark.range(6_000).select(F.col("id").alias("row_id"), (F.col("id") % 3).cast("int").alias("part_id"), *numbers, *texts)
+    rows = rows.withColumn("label", (F.col("c7") == "1").cast("int"))
+    rows.write.parquet(str(tmp_path / "log" / "impression_log.parquet"))
+    found = {r.field: r for r in model_upkeep.run_feature_importance(spark, str(tmp_path / "log"), epochs=4).collect()}
+    assert set(found) == {*NUMERIC, *CATEGORICAL} and {r.test_rows for r in found.values()} == {2_000}
+    assert max(found.values(), key=lambda r: r.importance).field == "c7" and found["c7"].importance > 0.05
+    assert found["c4"].importance == 0 and found["c4"].permuted_log_loss == found["c4"].base_log_loss
+
+
+def test_raw_feed_becomes_a_submission(spark, tmp_path):
+    # Made-up feed lines: clicks follow the first token.
+    line = lambda i, label: "\t".join([*label, *[str(i % 4)] * 13, "ab"[i % 2], *["t"] * 25])
+    rows = [(f"train/day{i % 3}/a.tsv", i, line(i, [str(i % 2)])) for i in range(6_000)]
+    rows += [("test/b.tsv", i, line(i, [])) for i in range(8)] + [("test/b.tsv", 8, line(0, []).replace("a", "never seen"))]
+    rows += [("train/day0/a.tsv", 9_000, "1\tshort"), ("train/day0/a.tsv", 9_001, ""), ("notes.txt", 1, ""), ("notes.txt", 2, line(1, ["1"]))]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(str(tmp_path / "feed" / "feed_lines.parquet"))
+    run = lambda out: raw_feed.run_submit_from_raw_feed(spark, str(tmp_path / "feed"), "train/day2/", 4, model_dir=str(tmp_path / "kept"),
+                                                        out_dir=str(tmp_path / out)).orderBy("file_name", "line_no").collect()
+    found = run("first")
+    assert len(found) == 2_000 + 9 and all(0 <= r.p <= 1 for r in found)
+    held = {r.line_no: r for r in found if r.file_name.startswith("train/")}
+    assert all(r.label == i % 2 and i % 3 == 2 for i, r in held.items())
+    assert len({r.p for i, r in held.items() if i % 4 == 1}) == 1  # equal lines get equal results
+    assert held[5].p > held[2].p
+    bad = spark.read.parquet(str(tmp_path / "first" / "quarantine")).collect()
+    assert {(r.file_name, r.line_no) for r in bad} == {("train/day0/a.tsv", 9_000), ("notes.txt", 1), ("notes.txt", 2)}
+    sent = spark.read.option("header", True).csv(str(tmp_path / "first" / "submission"))
+    assert sent.columns == ["file_name", "line_no", "Predicted"] and sent.count() == 9
+    assert run("again") == found  # from the saved model
