@@ -91,20 +91,11 @@ class RecordWriter(DataSourceArrowWriter):
         streams, staged, final = {}, [], []
         try:
             for batch in iterator:
-                cols = batch.schema.names
-                kinds = [_kind(batch.schema.field(c).type) for c in cols]
-                data = batch.to_pydict()
-                parts = data.pop(self.part_col) if self.part_col else [None] * batch.num_rows
-                fields = [(c, k) for c, k in zip(cols, kinds) if c != self.part_col]
+                columns = [(c, _kind(batch.schema.field(c).type), batch[c]) for c in batch.schema.names if c != self.part_col]
+                parts = batch[self.part_col].to_pylist() if self.part_col else [None] * batch.num_rows
                 by_part = {}
-                for i in range(batch.num_rows):
-                    feats = []
-                    for c, k in fields:
-                        v = data[c][i]
-                        if v is None:
-                            continue
-                        feats.append((c, k, v if isinstance(v, list) else [v]))
-                    by_part.setdefault(parts[i], []).append(records.encode_example(feats))
+                for part, payload in zip(parts, records.encode_examples(columns)):
+                    by_part.setdefault(part, []).append(payload)
                 for part, payloads in by_part.items():
                     if part not in streams:
                         name = f"part-{tag}{SUFFIX}"
@@ -164,6 +155,7 @@ class RecordReader(DataSourceReader):
             self.spec = [s for s in self.spec if s[0] in keep]
         self.verify = options.get("verify", "true").lower() != "false"
         self.batch_rows = int(options.get("batchRows", "4096"))
+        self.memo = {}
 
     def partitions(self):
         fs, root = _filesystem(self.path)
@@ -174,13 +166,16 @@ class RecordReader(DataSourceReader):
     def read(self, partition):
         fs, _ = _filesystem(self.path)
         with fs.open_input_stream(partition.path) as f:
-            payloads = records.unframe(f.read(), verify=self.verify)
+            for payloads in records.read_payloads(f, self.verify):
+                yield from self._batches(partition, payloads)
+
+    def _batches(self, partition, payloads):
         wanted = {s[0] for s in self.spec}
         arrow_schema = pa.schema([pa.field(n, _arrow_type(t, int(ln))) for n, t, ln, _ in self.spec])
         for start in range(0, len(payloads), self.batch_rows):
             cols = {s[0]: [] for s in self.spec}
             for p in payloads[start:start + self.batch_rows]:
-                ex = records.decode_example(p, wanted)
+                ex = records.decode_example(p, wanted, self.memo)
                 for name, dtype, length, default in self.spec:
                     length = int(length)
                     got = ex.get(name)

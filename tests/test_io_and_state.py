@@ -1,13 +1,16 @@
 """Record round trips, idempotent merges and restartable streams."""
 
+import io
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickflow.plans import ingest
 from clickflow.plans.pipelines import read_records, write_records
+from clickflow.sources import records
 from clickflow.streaming import jobs
 
 
@@ -121,3 +124,28 @@ def test_read_parts_tags_shards(spark):
     assert sparse_row["i1"] is None and sparse_row["c1"] is None
     short = [r for r in rows if r["part_id"] == 3 and r["i1"] == 5][0]
     assert short["c26"] is None
+
+
+def test_records_are_read_in_bounded_pieces():
+    # Made-up payloads, some longer than a piece.
+    payloads = [bytes([i % 251]) * (i * 37 % 900) for i in range(500)] + [b"long" * 5_000]
+    asked = []
+
+    class File(io.BytesIO):
+        def read(self, size=-1):
+            asked.append(size)
+            return super().read(size)
+
+    pieces = list(records.read_payloads(File(records.frame(payloads)), size=4_096))
+    assert [p for piece in pieces for p in piece] == payloads
+    assert len(pieces) > 20 and all(0 < size <= 20_016 for size in asked)
+    with pytest.raises(ValueError, match="truncated"):
+        list(records.read_payloads(io.BytesIO(records.frame(payloads)[:-1]), size=4_096))
+
+
+def test_columns_are_encoded_like_single_examples():
+    columns = [("row_id", "int64", [1, -1, 2**40, None]), ("i1", "float", [0.0, -0.0, None, 1.5]), ("c1", "bytes", ["", "naïve", "x" * 300, None])]
+    types = [pa.int64(), pa.float32(), pa.string()]
+    together = records.encode_examples([(name, kind, pa.array(values, t)) for (name, kind, values), t in zip(columns, types)])
+    assert together == [records.encode_example([(name, kind, None if values[i] is None else [values[i]]) for name, kind, values in columns])
+                        for i in range(4)]
