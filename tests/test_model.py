@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickflow.functions.hashing import xxhash64_np
 from clickflow.model import network as net
 from clickflow.model import inputs, scoring, token_table, training
 
@@ -127,3 +128,25 @@ def test_every_token_has_weights_and_unknown_ones_count_nothing(spark, monkeypat
     found = scoring.score_rows(inputs.apply_inputs(fresh, state.inputs, ["row_id"]), state.dense, state.token_table(spark), state.cfg, ["row_id"])
     p = {r.row_id: r.p for r in found.collect()}
     assert p[0] > p[1] + 0.1 and p[2] == p[3]
+
+
+def test_epochs_shuffle_weights_but_no_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(training, "SHARD_ROWS", 100)
+    df = small_training_set(spark)
+    state, rows = fresh_state(df, str(tmp_path))
+    plans = []
+    each_shard = training._each_shard
+    monkeypatch.setattr(training, "_each_shard", lambda *args: plans.append(each_shard(*args)) or plans[-1])
+    state = training.train(rows, state, str(tmp_path), epochs=2)
+    found = scoring.score_rows(rows, state.dense, state.token_table(spark), state.cfg, ["label"])
+    assert len(plans) == 4 and {p.rdd.getNumPartitions() for p in plans} == {6}
+    for plan in [*plans, found]:
+        text = plan._jdf.queryExecution().optimizedPlan().toString()
+        assert "MapInArrow" in text and "CoGroup" not in text and "Aggregate" not in text
+    assert found.count() == 600
+
+
+def test_task_hashes_equal_column_hashes(spark):
+    keys = [0, 1, -1, 2**63 - 1, -2**63, 123456789]
+    want = [r[0] for r in spark.createDataFrame([(k,) for k in keys], "k long").select(F.xxhash64("k", F.lit(1024), F.lit(-3))).collect()]
+    assert xxhash64_np(np.array(keys), 1024, -3).tolist() == want
