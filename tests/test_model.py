@@ -49,6 +49,17 @@ def test_zero_interaction_input_stays_finite():
     assert np.isfinite(loss) and all(np.all(np.isfinite(g)) for g in grads.values())
 
 
+def test_steps_stay_in_the_precision_of_their_weights():
+    cfg = net.ModelConfig(n_num=2, n_cat=2, cat_rows=5, dim=3, cin=(3, 2), dnn=(4,))
+    p = {k: v.astype("float32") for k, v in net.init_params(cfg).items()}
+    rng = np.random.default_rng(0)
+    batch = [rng.normal(size=(5, 2)).astype("float32"), rng.integers(0, 5, size=(5, 2)), np.ones(5, "float32"), np.ones(5, "float32")]
+    _, grads, prob = net.loss_and_grads(p, *batch, cfg)
+    adam = net.adam_init(p)
+    net.adam_step(p, grads, adam, cfg)
+    assert {a.dtype for a in [prob, adam.m, *grads.values(), *p.values()]} == {np.dtype("float32")}
+
+
 def planted(n, seed):
     # Made-up data: the click rate depends only on whether two tokens agree (XOR-like).
     rng = np.random.default_rng(seed)
