@@ -1,6 +1,7 @@
 """The interaction model: gradients, a planted interaction, resumable training."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +158,20 @@ def test_epochs_shuffle_weights_but_no_rows(spark, monkeypatch, tmp_path):
     assert found.count() == 600
 
 
+def test_weights_are_stored_and_averaged_by_ranges_of_tokens(spark, tmp_path):
+    tokens = spark.range(5_000).select(F.lit(3).alias("model"), F.xxhash64("id").alias("token"), (F.col("id") + 1).alias("n"), F.lit(0.5).alias("weight"),
+                                       F.array(F.col("id") / 8, F.lit(2.0)).alias("embedding"))
+    token_table.save_table(tokens, str(tmp_path / "table"))
+    assert spark.read.parquet(str(tmp_path / "table")).count() <= 256
+    saved = token_table.saved_table(spark, str(tmp_path / "table"))
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, tokens.collect()))
+
+    part = lambda shard, ids, n, weight: {"shard": shard} | token_table.packed(3, 0, np.array(ids), np.array(n), np.array(weight, float)[:, None])
+    returned = [part(1, [5, 9], [3, 1], [1, 7]), part(-1, [5, 7, 9], [4, 6, 1], [100, 200, 300]), part(0, [5], [1], [5])]
+    ids, n, weights = token_table.unpacked(training._averaged(pa.Table.from_pylist(returned)).to_pylist()[0])
+    assert (ids.tolist(), n.tolist(), weights[:, 0].tolist()) == ([5, 7, 9], [4, 6, 1], [2, 200, 7])
+
+
 def test_task_hashes_equal_column_hashes(spark):
     keys = [0, 1, -1, 2**63 - 1, -2**63, 123456789]
     want = [r[0] for r in spark.createDataFrame([(k,) for k in keys], "k long").select(F.xxhash64("k", F.lit(1024), F.lit(-3))).collect()]
