@@ -1,6 +1,7 @@
 """Saved profiles, calibration, and jobs that keep a click model in use."""
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -154,3 +155,18 @@ def test_raw_feed_becomes_a_submission(spark, tmp_path):
     sent = spark.read.option("header", True).csv(str(tmp_path / "first" / "submission"))
     assert sent.columns == ["file_name", "line_no", "Predicted"] and sent.count() == 9
     assert run("again") == found  # from the saved model
+
+
+def test_exchanged_rows_are_not_broadcast(spark, monkeypatch, tmp_path):
+    class Planned(Exception):
+        pass
+
+    def stop(pairs, *args):
+        raise Planned(pairs._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(model_upkeep, "score_impressions", stop)
+    rows = spark.range(50).select((F.col("id") % 2).cast("int").alias("label"), F.col("id").alias("i1"), F.col("id").cast("string").alias("c1"))
+    state = SimpleNamespace(inputs={0: SimpleNamespace(numeric=["i1"], categorical=["c1"])})
+    with pytest.raises(Planned) as plan:
+        model_upkeep.field_importance(rows, state, str(tmp_path))
+    assert "SortMergeJoin" in str(plan.value) and "BroadcastHashJoin [position" not in str(plan.value)
