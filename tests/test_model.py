@@ -1,5 +1,7 @@
 """The interaction model: gradients, a planted interaction, resumable training."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -176,3 +178,20 @@ def test_task_hashes_equal_column_hashes(spark):
     keys = [0, 1, -1, 2**63 - 1, -2**63, 123456789]
     want = [r[0] for r in spark.createDataFrame([(k,) for k in keys], "k long").select(F.xxhash64("k", F.lit(1024), F.lit(-3))).collect()]
     assert xxhash64_np(np.array(keys), 1024, -3).tolist() == want
+
+
+def test_encoding_code_is_small_enough_to_be_compiled(spark, capsys):
+    numbers, texts = [f"i{i}" for i in range(1, 14)], [f"c{i}" for i in range(1, 27)]
+    rows = spark.range(3).select(F.lit(0).alias("model"), *[(F.col("id") - 1).alias(c) for c in numbers], *[F.col("id").cast("string").alias(c) for c in texts])
+    fits = {0: inputs.FittedInputs(numbers, texts, dict.fromkeys(numbers, 1.0), dict.fromkeys(numbers, 2.0))}
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        encoded = inputs.apply_inputs(rows, fits)
+        encoded.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000  # bytes; the JVM interprets longer methods
+    found = sorted(r.xnum[0] for r in encoded.collect())
+    assert found == pytest.approx([(-np.log(2) - 1) / 2, -0.5, (np.log(2) - 1) / 2])
